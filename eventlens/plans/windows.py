@@ -38,7 +38,7 @@ def tumbling_event_latest(spark: SparkSession, base: str) -> DataFrame:
 LATEST_ROW_PER_ID_6S_WINDOW_SQL = """
 SELECT id, to_timestamp(floor(time / 6) * 6) AS window_start,
        to_timestamp(floor(time / 6) * 6 + 6) AS window_end, count(*) AS n_rows,
-       arg_max(seq, (time, clock, seq)) AS seq, arg_max(name, (time, clock, seq)) AS name,
+       arg_max({'s': seq}, (time, clock, seq)).s AS seq, arg_max({'n': name}, (time, clock, seq)).n AS name,
        max(time) AS time
 FROM keyed_events GROUP BY id, floor(time / 6)
 """
@@ -59,8 +59,8 @@ WITH w AS (
   WHERE k.time < s.ws + 6
 )
 SELECT id, to_timestamp(ws) AS window_start, to_timestamp(ws + 6) AS window_end,
-       count(*) AS n_rows, arg_max(seq, (time, clock, seq)) AS seq,
-       arg_max(name, (time, clock, seq)) AS name, max(time) AS time
+       count(*) AS n_rows, arg_max({'s': seq}, (time, clock, seq)).s AS seq,
+       arg_max({'n': name}, (time, clock, seq)).n AS name, max(time) AS time
 FROM w GROUP BY id, ws
 """
 
@@ -87,7 +87,7 @@ def window_reduce_finish(spark: SparkSession, base: str) -> DataFrame:
 
 LATEST_ROW_PER_ID_10S_CLOCK_WINDOW_SQL = """
 SELECT id, to_timestamp((epoch_us(clock) // 10000000) * 10) AS window_start,
-       arg_max(seq, (time, clock, seq)) AS seq, arg_max(name, (time, clock, seq)) AS name,
+       arg_max({'s': seq}, (time, clock, seq)).s AS seq, arg_max({'n': name}, (time, clock, seq)).n AS name,
        max(time) AS time
 FROM keyed_events GROUP BY id, epoch_us(clock) // 10000000
 """
@@ -201,7 +201,7 @@ def session_clock_count(spark: SparkSession, base: str) -> DataFrame:
 
 SESSIONS_PER_FEED_5S_CLOCK_GAP_SQL = _gap_session_sql(
     "member_records", "feed", "epoch_us(clock)", "5000000",
-    ", arg_min(seq, (clock, seq)) AS first_seq, arg_max(seq, (clock, seq)) AS last_seq")
+    ", arg_min(seq, (clock, seq)) AS first_seq, arg_max({'s': seq}, (clock, seq)).s AS last_seq")
 
 
 def _dynamic_gap():
