@@ -146,3 +146,23 @@ def sensor_window_min(spark: SparkSession, base: str, delay_seconds: int = 1,
     kept = wm.where(F.col("wm_us").isNull() | (F.floor((ws_us + 5_000_000) / 1000) - 1 > F.floor(F.col("wm_us") / 1000)))
     return windows.time_windows(kept, ["sensor_id"], "event_time", "5 seconds", aggs=[
         F.count(F.lit(1)).alias("n_rows"), F.min("temperature").alias("min_temperature")])
+
+
+def _sensor_cte() -> str:
+    from .joins import SENSOR_READINGS_CTE
+    return SENSOR_READINGS_CTE
+
+
+SENSOR_WINDOW_MIN_SQL = "WITH " + _sensor_cte() + """,
+m AS (
+  SELECT *, max(epoch_us(event_time)) OVER (ORDER BY received_at, partition_id, message_offset
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000000 AS wm
+  FROM sensor_readings
+), k AS (
+  SELECT *, (epoch_us(event_time) // 5000000) * 5000000 AS ws FROM m
+)
+SELECT sensor_id, make_timestamptz(ws) AS window_start, make_timestamptz(ws + 5000000) AS window_end,
+       count(*) AS n_rows, min(temperature) AS min_temperature
+FROM k WHERE wm IS NULL OR (ws + 5000000) // 1000 - 1 > wm // 1000
+GROUP BY sensor_id, ws
+"""
