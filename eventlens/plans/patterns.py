@@ -258,3 +258,19 @@ FROM a i JOIN a j ON j.feed = i.feed AND j.seg = i.seg AND j.ra >= i.ra
 JOIN a x ON x.feed = i.feed AND x.ra BETWEEN i.ra AND j.ra
 GROUP BY i.feed, i.ra, j.ra
 """
+
+
+def general_pattern():
+    """A composed pattern: one or more age-20 records, strictly followed by a
+    class-2 record, then (relaxed) an age-18 record, all within 60 seconds."""
+    from ..operators.matcher import Pattern
+    return (Pattern.begin("start", F.col("age") == 20).one_or_more()
+            .next("middle", F.col("class_id") == F.lit("2"))
+            .followed_by("end", F.col("age") == 18)
+            .within(60))
+
+
+def pattern_general(spark: SparkSession, base: str) -> DataFrame:
+    """Matches and timeouts of a user-composed pattern per feed (see :func:`general_pattern`)."""
+    from ..operators.matcher import match
+    return match(member_records(spark, base), KEY, ARRIVAL, "clock", general_pattern())
