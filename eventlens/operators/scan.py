@@ -125,6 +125,16 @@ def _bucket_count(df: DataFrame) -> int:
     return max(1, min(cap, math.ceil(rows / max(per, 1))))
 
 
+def resolve_buckets(df: DataFrame, buckets: int | None) -> int:
+    """The number of order ranges for scans over ``df``: ``buckets`` when given,
+    else one per ``eventlens.scan.rowsPerBucket`` rows (one count job).
+
+    Operators that chain several scans over the same rows resolve it once and
+    pass it on, so the count is not repeated for every scan.
+    """
+    return _bucket_count(df) if buckets is None else max(1, int(buckets))
+
+
 def range_bucket(df: DataFrame, column: str, n: int) -> Column:
     """An integer column cutting ``column`` into about ``n`` ordered ranges.
 
@@ -220,7 +230,7 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
     rows, at most ``eventlens.scan.maxBuckets``).
     """
     keys, order = list(keys), list(order)
-    n = _bucket_count(df) if buckets is None else max(1, int(buckets))
+    n = resolve_buckets(df, buckets)
     if n <= 1:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.select("*", *[_window_agg(a, w).alias(a.name) for a in aggs])
