@@ -9,7 +9,9 @@ bound runs here:
 2. rows are hash-partitioned by key and sorted within partitions, and one
    incremental automaton per key walks them in order
    (:func:`eventlens.operators.sequential.ordered_groups`), keeping only live
-   partial matches in memory, never the key's rows.
+   partial matches in memory, never the key's rows.  With a time bound
+   (``within``) each key is further cut into time chunks that overlap by the
+   bound, so a key with a third of all rows is spread over many tasks.
 
 Semantics (all matches are emitted; no skip strategy):
 
@@ -36,6 +38,11 @@ from pyspark.sql import functions as F
 
 from . import sequential
 
+# Time chunks for patterns with a time bound: at least this long, and this
+# many times the bound (so the duplicated overlap stays a small fraction).
+CHUNK_FACTOR = 10
+MIN_CHUNK_US = 60 * 1_000_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -149,6 +156,8 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
     within_us = None if pattern.within_seconds is None else int(round(pattern.within_seconds * 1e6))
     n_pos = len(pos)
     n_steps = len(pattern.steps)
+    # time chunks are only valid when the order starts with the time column
+    chunked = within_us is not None and order and order[0] == time_col
     # plain step data for the executors (Columns stay on the driver)
     pos = [(i, _Meta(s.contiguity, s.lo, s.hi, s.greedy, s.optional or s.lo == 0)) for i, s in pos]
 
@@ -156,6 +165,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
         seqs, ts = g["_seq"], g["_t"]
         f = {i: g[f"_f{i}"] for i in range(n_steps)}
         stops = {i: g[f"_s{i}"] for i in range(n_steps) if f"_s{i}" in g}
+        own = g.get("_own")
         out = []
 
         def emit(taken, status, due=None):
@@ -239,7 +249,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                     nxt.append((k, cnt, taken))
             # a row starts a partial match at every step it satisfies that can
             # come first (leading steps that may match zero times are passed over)
-            for j in range(n_pos):
+            for j in range(n_pos if own is None or own[r] else 0):
                 if f[pos[j][0]][r]:
                     taken = ((j, r),)
                     if finishes(j, 1) and trailing is None:
@@ -257,6 +267,17 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
     kt = x.schema[key].dataType.simpleString()
     schema = (f"`{key}` {kt}, status string, start_seq bigint, end_seq bigint, n_rows bigint, "
               "steps map<string, array<bigint>>, timeout_us bigint")
-    out = sequential.ordered_groups(x, [key], order, step_fn, schema)
+    group = [key]
+    if chunked:
+        # Matches span less than `within`, so each key is cut into time chunks;
+        # a chunk also receives the first `within` of the next chunk, and
+        # matches are only started on the chunk's own rows.
+        chunk_us = max(CHUNK_FACTOR * within_us, MIN_CHUNK_US)
+        own = F.floor(F.col("_t") / chunk_us)
+        into_prev = (F.col("_t") - own * chunk_us) < within_us
+        x = x.withColumn("_chunk", F.explode(F.when(into_prev, F.array(own, own - 1)).otherwise(F.array(own))))
+        x = x.withColumn("_own", F.col("_chunk") == own)
+        group = [key, "_chunk"]
+    out = sequential.ordered_groups(x, group, order, step_fn, schema)
     return out.select(key, "status", "start_seq", "end_seq", "n_rows", "steps",
                       F.timestamp_micros("timeout_us").alias("timeout_at"))

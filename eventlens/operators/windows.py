@@ -32,17 +32,54 @@ def time_windows(df: DataFrame, keys: list[str], ts: str | Column, size: str,
 
 
 def sessions(df: DataFrame, keys: list[str], ts: str | Column, gap: str | Column,
-             aggs: list[Column] = ()) -> DataFrame:
+             aggs: list[Column] = (), buckets: int | None = None) -> DataFrame:
     """Session windows: each row covers ``[ts, ts + gap)``; covers that overlap
     or touch merge.  ``gap`` may be a column, giving a gap per row; a session
     then ends at the largest ``ts + gap`` among its rows.
 
+    Small inputs use Spark's ``session_window``.  Large inputs, where one key
+    may hold a large share of the rows, use two skew-safe scans instead: a
+    row starts a session when its time is after the largest ``ts + gap`` of
+    the key's earlier rows, and the running count of starts numbers the
+    sessions, which are then ordinary groups.
+
     Returns ``keys, session_start, session_end`` followed by ``aggs``.
     """
-    out = df.groupBy(*keys, F.session_window(ts, gap).alias("session")).agg(*aggs)
-    return out.select(*keys, F.col("session.start").alias("session_start"),
-                      F.col("session.end").alias("session_end"),
-                      *[c for c in out.columns if c not in keys and c != "session"])
+    n = scan.resolve_buckets(df, buckets)
+    if n <= 1:
+        out = df.groupBy(*keys, F.session_window(ts, gap).alias("session")).agg(*aggs)
+        return out.select(*keys, F.col("session.start").alias("session_start"),
+                          F.col("session.end").alias("session_end"),
+                          *[c for c in out.columns if c not in keys and c != "session"])
+    ts_col = F.col(ts) if isinstance(ts, str) else ts
+    x = df.withColumn("_st", F.unix_micros(ts_col.cast("timestamp"))) \
+        .withColumn("_end", F.unix_micros(ts_col.cast("timestamp") + _as_interval(gap)))
+    # one row per key and distinct start time: a unique scan order, pre-aggregated
+    times = x.groupBy(*keys, "_st").agg(F.max("_end").alias("_e1"))
+    times = scan.running(times, keys, ["_st"], [scan.largest("_prev_end", F.col("_e1"), inclusive=False)],
+                         buckets=n)
+    times = times.withColumn("_start", F.col("_prev_end").isNull() | (F.col("_st") > F.col("_prev_end")))
+    times = scan.running(times, keys, ["_st"], [scan.count("_sid", F.when(F.col("_start"), 1))], buckets=n)
+    ids = times.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_st").alias("_t2"), "_sid")
+    cond = [x[k].eqNullSafe(ids[f"_k{i}"]) for i, k in enumerate(keys)] + [x["_st"] == ids["_t2"]]
+    y = x.join(ids, cond, "inner")
+    out = y.groupBy(*[x[k] for k in keys], "_sid").agg(F.min("_st").alias("_s"), F.max("_end").alias("_e"), *aggs)
+    return out.select(*keys, F.timestamp_micros("_s").alias("session_start"),
+                      F.timestamp_micros("_e").alias("session_end"),
+                      *[c for c in out.columns if c not in (*keys, "_sid", "_s", "_e")])
+
+
+def _as_interval(gap: str | Column) -> Column:
+    """A gap given as interval text (``"5 seconds"``) or a column of ``"<n> seconds"`` text."""
+    if isinstance(gap, str):
+        return F.expr(f"INTERVAL {gap}")
+    return _text_interval(gap)
+
+
+def _text_interval(gap: Column) -> Column:
+    # "<n> seconds" text per row -> day-time interval
+    secs = F.regexp_extract(gap, r"^\s*([0-9.]+)\s*seconds?\s*$", 1).cast("decimal(18,6)")
+    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
 def count_tumbling(df: DataFrame, keys: list[str], order: list[str], size: int,

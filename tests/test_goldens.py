@@ -139,3 +139,14 @@ def test_periodic_ticks(spark):
     first_tick = ((epoch(3) // 10) + 1) * 10 - ws
     assert rows[0].t == first_tick and rows[-1].t == 600
     assert rows[0].n_rows == 1 and rows[-1].n_rows == 3 and rows[-1].seq == 3
+
+
+def test_sessions_split_plan_equals_native(spark, data_dir):
+    import os
+    ke = spark.read.parquet(os.path.join(data_dir, "sf0.01", "keyed_events.parquet"))
+    gap = F.when(F.col("id") >= "2", "3 seconds").otherwise("5 seconds")
+    aggs = [F.count(F.lit(1)).alias("n"), F.min("seq").alias("first")]
+    for g in ("5 seconds", gap):
+        native = windows.sessions(ke, ["id"], F.timestamp_seconds("time"), g, aggs, buckets=1)
+        split = windows.sessions(ke, ["id"], F.timestamp_seconds("time"), g, aggs, buckets=4)
+        assert sorted(native.collect()) == sorted(split.collect())

@@ -76,3 +76,19 @@ def test_within_timeouts(members):
     out = match(members, KEY, ORDER, "clock", Pattern.begin("a", _a()).next("b", _b()).within(2))
     got = sorted((r.start_seq, r.status) for r in out.collect())
     assert got == want
+
+
+def test_time_chunks_give_the_same_matches(members):
+    import eventlens.operators.matcher as m
+    p = Pattern.begin("a", _a()).one_or_more().next("b", _b()).followed_by("c", F.col("age") == 18).within(20)
+    old = (m.CHUNK_FACTOR, m.MIN_CHUNK_US)
+    try:
+        m.CHUNK_FACTOR = 10 ** 9                 # one chunk per key
+        whole = sorted(tuple(r) for r in match(members, KEY, ORDER, "clock", p)
+                       .select("status", "start_seq", "end_seq", "n_rows").collect())
+        m.CHUNK_FACTOR, m.MIN_CHUNK_US = 1, 1   # chunks as short as the bound itself
+        small = sorted(tuple(r) for r in match(members, KEY, ORDER, "clock", p)
+                       .select("status", "start_seq", "end_seq", "n_rows").collect())
+    finally:
+        m.CHUNK_FACTOR, m.MIN_CHUNK_US = old
+    assert whole == small and len(whole) > 0
