@@ -210,3 +210,28 @@ def evict_delta(df: DataFrame, keys: list[str], window_col: str, arrival: list[s
     """Delta evictor: drop rows whose ``value`` trails the last-arrived row's by ``threshold`` or more."""
     last = F.max_by(value, F.struct(*arrival)).over(_keyed_window(keys, window_col))
     return df.withColumn("_last", last).where(F.col("_last") - F.col(value) < F.lit(threshold)).drop("_last")
+
+
+def closed_windows(df: DataFrame, keys: list[str], ts: str, size: str, aggs: list[Column],
+                   delay_seconds: float | None = None, as_of=None) -> DataFrame:
+    """Windows a default trigger has fired by the end of the log.
+
+    Event time (``delay_seconds`` given): a window fires once the watermark
+    (largest ``ts`` minus the delay) reaches its last instant, ``end - 1 ms``.
+    Processing time (``as_of`` given): a window fires once the clock passes
+    its end.  Returns ``keys, window_start, window_end`` and ``aggs`` for the
+    windows that fired.
+    """
+    out = df.groupBy(*keys, F.window(ts, size).alias("_w")).agg(*aggs)
+    out = out.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                     *[c for c in out.columns if c not in (*keys, "_w")])
+    if delay_seconds is not None:
+        # the final watermark is one number: an aggregate read back to the driver
+        top = df.agg(F.unix_micros(F.max(ts)).alias("_m")).first()["_m"]
+        if top is None:
+            return out.limit(0)
+        wm = top - int(round(delay_seconds * 1e6))
+        return out.where(F.unix_micros("window_end") - 1000 <= F.lit(wm))
+    if as_of is not None:
+        return out.where(F.col("window_end") <= F.lit(as_of).cast("timestamp"))
+    return out

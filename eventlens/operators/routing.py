@@ -66,3 +66,11 @@ def bucket_whole_number_mod(col: str, n: int) -> Column:
     value = c.cast("decimal(38,0)")
     return F.when(ok, F.pmod(value, F.lit(n)).cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("not a whole number: "), F.coalesce(c, F.lit("null")))).cast("int"))
+
+
+def route_tags(df: DataFrame, tags: Column, branches: dict[str, list[Column]]) -> dict[str, DataFrame]:
+    """Route by a list of tags per row: a row goes to every branch whose name
+    is among its tags (split-and-select)."""
+    tagged = df.withColumn("_tags", tags)
+    return {name: tagged.where(F.array_contains(F.col("_tags"), F.lit(name))).select(*cols)
+            for name, cols in branches.items()}

@@ -157,3 +157,35 @@ def accumulate_windows(df: DataFrame, keys: list[str], window_col: str, value_co
         return [(*[g[k][0] for k in group], *agg.result(acc))]
 
     return sequential.ordered_groups(parts, group, [], merge, out_schema)
+
+
+def udf_filter(df: DataFrame, fn: Callable[[pd.DataFrame], pd.Series], columns: list[str]) -> DataFrame:
+    """Keep rows for which a vectorised user predicate is true.
+
+    ``fn`` receives a pandas DataFrame of ``columns`` (one Arrow batch) and
+    returns a boolean Series; prefer a ``Column`` predicate when one exists.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("boolean")
+    def keep(*cols: pd.Series) -> pd.Series:
+        return fn(pd.concat(cols, axis=1, keys=columns)).fillna(False).astype(bool)
+
+    return df.where(keep(*[F.col(c) for c in columns]))
+
+
+def flat_map_udtf(df: DataFrame, udtf_class, return_type: str, columns: list[str]) -> DataFrame:
+    """Apply a Python table function (zero or more output rows per input row)
+    to every row in a lateral join; output rows carry the input columns.
+
+    ``udtf_class`` has an ``eval(*columns)`` method yielding tuples of
+    ``return_type`` (a DDL string).
+    """
+    from pyspark.sql.functions import udtf
+    fn = udtf(udtf_class, returnType=return_type)
+    name = f"eventlens_udtf_{abs(hash(udtf_class)) % 10**8}"
+    df.sparkSession.udtf.register(name, fn)
+    view = f"eventlens_rows_{abs(hash(name)) % 10**8}"
+    df.createOrReplaceTempView(view)
+    args = ", ".join(f"`{c}`" for c in columns)
+    return df.sparkSession.sql(f"SELECT * FROM {view}, LATERAL {name}({args})")

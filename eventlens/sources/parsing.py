@@ -25,12 +25,6 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def _split(df: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    valid = parsed.where(F.col("_reason").isNull()).drop("_reason")
-    rejects = parsed.where(F.col("_reason").isNotNull())
-    return valid, rejects
-
-
 # ---------------------------------------------------------------- sensor messages
 
 def parse_sensor_lines(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -132,3 +126,25 @@ def parse_app_logs(df: DataFrame, line: str = "line") -> DataFrame:
                        *[F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k)
                          for k in ("mid", "uid", "ch", "os", "vs")],
                        F.try_variant_get(F.col("_v"), "$.ts", "bigint").alias("ts"))
+
+
+# ---------------------------------------------------------------- generic positional records
+
+def parse_records(df: DataFrame, fields: list[tuple[str, str]], value: str = "value",
+                  sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Positional typed parse of delimited text lines (no header, no quoting).
+
+    ``fields`` lists ``(name, spark_type)`` in position order; fields are
+    trimmed, extra fields are ignored.  A line with too few fields, or a field
+    that does not convert (``try_cast``), goes to the rejects with a reason
+    instead of failing the job.
+    """
+    parts = F.transform(F.split(F.col(value), F.lit(sep), -1), lambda x: F.trim(x))
+    typed = [F.get(parts, i).try_cast(t).alias(n) for i, (n, t) in enumerate(fields)]
+    checks = [(F.col(value).isNotNull(), "null line"), (F.size(parts) >= len(fields), "too few fields")]
+    checks += [(F.get(parts, i).isNull() | F.get(parts, i).try_cast(t).isNotNull(), f"{n} is not {t}")
+               for i, (n, t) in enumerate(fields)]
+    parsed = df.select("*", *typed, _first_failure(checks).alias("_reason"))
+    valid = parsed.where(F.col("_reason").isNull()).select(*[n for n, _ in fields])
+    rejects = parsed.where(F.col("_reason").isNotNull()).select(*df.columns, F.col("_reason").alias("reason"))
+    return valid, rejects

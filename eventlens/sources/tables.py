@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import configure
 
@@ -33,3 +34,13 @@ def keyed_events(spark: SparkSession, base: str) -> DataFrame:
 def member_records(spark: SparkSession, base: str) -> DataFrame:
     """Member records: seq, feed, class_id, name, age, clock."""
     return read_table(spark, base, "member_records")
+
+
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one row per line: ``path, line``.
+
+    Files are split across tasks, so line numbers are not available; jobs
+    that need line order read landed line tables (``path, line_no, line``).
+    """
+    configure(spark)
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
