@@ -234,3 +234,65 @@ def _sensor_cte() -> str:
 
 
 PARSED_SENSOR_READINGS_SQL = "WITH " + _sensor_cte() + "\nSELECT * FROM sensor_readings\n"
+
+
+# ------------------------------------------------------------------ health reports
+
+GAP_SECONDS = 60
+
+
+def sensor_reading_gaps(spark: SparkSession, base: str, min_gap_seconds: float = GAP_SECONDS,
+                        buckets: int | None = None) -> DataFrame:
+    """Per sensor, silences longer than a minute between consecutive readings (by arrival).
+
+    Uses the skew-safe previous-row scan, so a chatty sensor is not one task.
+    Returns ``sensor_id, gap_start, gap_end, gap_seconds``.
+    """
+    from ..operators import scan
+    readings, _ = sensor_readings(read_table(spark, base, "sensor_messages"))
+    order = ["received_at", "partition_id", "message_offset"]
+    x = scan.running(readings, ["sensor_id"], order, [scan.previous("_p", order, F.col("received_at"))],
+                     buckets=buckets)
+    gap = (F.unix_micros("received_at") - F.unix_micros(F.col("_p.v.x"))) / 1e6
+    return x.where(F.col("_p").isNotNull() & (gap > min_gap_seconds)).select(
+        "sensor_id", F.col("_p.v.x").alias("gap_start"), F.col("received_at").alias("gap_end"),
+        gap.alias("gap_seconds"))
+
+
+def _gaps_sql() -> str:
+    from .joins import SENSOR_READINGS_CTE
+    return "WITH " + SENSOR_READINGS_CTE + """,
+g AS (
+  SELECT sensor_id, received_at,
+         lag(received_at) OVER (PARTITION BY sensor_id ORDER BY received_at, partition_id, message_offset) AS prev
+  FROM sensor_readings
+)
+SELECT sensor_id, prev AS gap_start, received_at AS gap_end,
+       (epoch_us(received_at) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM g WHERE prev IS NOT NULL AND (epoch_us(received_at) - epoch_us(prev)) / 1e6 > 60
+"""
+
+
+SENSOR_SILENCES_SQL = _gaps_sql()
+
+
+def order_payment_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of order creation: orders created, paid in time and timed out,
+    and the mean and largest seconds from creation to payment."""
+    res = order_payment_timeout(spark, base)
+    delay = F.when(F.col("outcome") == "paid",
+                   (F.unix_micros("event_time") - F.unix_micros("created_at")) / 1e6)
+    return res.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_created"),
+        F.count(F.when(F.col("outcome") == "paid", 1)).alias("n_paid"),
+        F.count(F.when(F.col("outcome") == "timeout", 1)).alias("n_timeout"),
+        F.avg(delay).alias("mean_delay_seconds"), F.max(delay).alias("max_delay_seconds"))
+
+
+HOURLY_PAYMENT_LATENCY_SQL = "WITH r AS (" + ORDER_TIMEOUTS_SQL + """)
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS n_created,
+       count(*) FILTER (WHERE outcome = 'paid') AS n_paid, count(*) FILTER (WHERE outcome = 'timeout') AS n_timeout,
+       avg(CASE WHEN outcome = 'paid' THEN (epoch_us(event_time) - epoch_us(created_at)) / 1e6 END) AS mean_delay_seconds,
+       max(CASE WHEN outcome = 'paid' THEN (epoch_us(event_time) - epoch_us(created_at)) / 1e6 END) AS max_delay_seconds
+FROM r GROUP BY 1
+"""

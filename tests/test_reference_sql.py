@@ -84,6 +84,8 @@ CASES = [
     (monitors.login_ip_change_pattern, monitors.IP_CHANGE_PAIRS_SQL),
     (monitors.login_ip_change_state, monitors.IP_RUN_STATE_SQL),
     (monitors.delayed_followup, monitors.DELAYED_FOLLOWUPS_SQL),
+    (monitors.sensor_reading_gaps, monitors.SENSOR_SILENCES_SQL),
+    (monitors.order_payment_latency, monitors.HOURLY_PAYMENT_LATENCY_SQL),
     (text.word_count_batch, text.WORD_COUNTS_SQL),
     (text.word_count_running, text.RUNNING_WORD_COUNTS_SQL),
     (text.word_count_upsert, text.LONG_A_WORD_COUNTS_SQL),
