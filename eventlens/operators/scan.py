@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKETS_CONF = "eventlens.scan.buckets"
 ROWS_PER_BUCKET_CONF = "eventlens.scan.rowsPerBucket"
 MAX_BUCKETS_CONF = "eventlens.scan.maxBuckets"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -119,6 +120,9 @@ def _numeric(col: Column, dtype: T.DataType) -> Column | None:
 
 def _bucket_count(df: DataFrame) -> int:
     spark = df.sparkSession
+    fixed = spark.conf.get(BUCKETS_CONF, None)
+    if fixed:
+        return max(1, int(fixed))
     per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     cap = int(spark.conf.get(MAX_BUCKETS_CONF, str(DEFAULT_MAX_BUCKETS)))
     rows = df.count()
@@ -127,7 +131,8 @@ def _bucket_count(df: DataFrame) -> int:
 
 def resolve_buckets(df: DataFrame, buckets: int | None) -> int:
     """The number of order ranges for scans over ``df``: ``buckets`` when given,
-    else one per ``eventlens.scan.rowsPerBucket`` rows (one count job).
+    else ``eventlens.scan.buckets`` when set, else one per
+    ``eventlens.scan.rowsPerBucket`` rows (one count job).
 
     Operators that chain several scans over the same rows resolve it once and
     pass it on, so the count is not repeated for every scan.

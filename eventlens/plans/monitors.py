@@ -16,10 +16,14 @@ ORDER_TIMEOUT_SECONDS = 900
 
 
 def order_payment_timeout(spark: SparkSession, base: str) -> DataFrame:
-    """Per order, each creation with its first payment within 15 minutes, or a timeout."""
+    """Per order, each creation with its first payment within 15 minutes, or a timeout.
+
+    Among payments with equal time the earliest arrival wins; payments equal
+    in both are ordered by price, a missing price first.
+    """
     valid, _ = parse_order_events(read_table(spark, base, "order_events"))
     out = monitors.order_timeouts(valid, "order_id", "event_time", F.col("status") == "1",
-                                  F.col("status") == "2", ORDER_TIMEOUT_SECONDS, ["received_at"],
+                                  F.col("status") == "2", ORDER_TIMEOUT_SECONDS, ["received_at", "price"],
                                   ["status", "price"])
     return out.select("order_id", "created_at", "outcome", "status", "event_time", "price", "timeout_at")
 
@@ -42,7 +46,7 @@ o AS (
 p AS (SELECT * FROM o WHERE t IS NOT NULL AND status = '2'),
 m AS (
   SELECT c.order_id, c.t AS created_at, c.price AS c_price, c.received_at AS c_recv,
-         arg_min({'s': p.status, 't': p.t, 'pr': p.price}, (p.t, p.received_at)) AS pay
+         arg_min({'s': p.status, 't': p.t, 'pr': p.price}, (p.t, p.received_at, coalesce(p.price, -1e308))) AS pay
   FROM c LEFT JOIN p ON p.order_id = c.order_id AND p.t >= c.t AND p.t < c.t + INTERVAL 900 SECOND
   GROUP BY c.order_id, c.t, c.price, c.received_at, c.status
 )
