@@ -229,7 +229,7 @@ def closed_windows(df: DataFrame, keys: list[str], ts: str, size: str, aggs: lis
         # the final watermark is one number: an aggregate read back to the driver
         top = df.agg(F.unix_micros(F.max(ts)).alias("_m")).first()["_m"]
         if top is None:
-            return out.limit(0)
+            return out.where(F.lit(False))
         wm = top - int(round(delay_seconds * 1e6))
         return out.where(F.unix_micros("window_end") - 1000 <= F.lit(wm))
     if as_of is not None:
