@@ -105,3 +105,17 @@ def ordered_values(value: str | Column, by: list[str | Column]) -> Column:
     """Array of ``value`` over a group, sorted by ``by`` (aggregate)."""
     s = F.sort_array(F.collect_list(F.struct(*[col(b) for b in by], col(value).alias("_v"))))
     return F.transform(s, lambda x: x["_v"])
+
+
+def format_time(ts: str | Column, pattern: str = "HH:mm:ss") -> Column:
+    """Timestamp as text in the session zone (default ``HH:mm:ss``)."""
+    return F.date_format(col(ts), pattern)
+
+
+def ingestion_time(replayable: bool = False) -> Column:
+    """When a row entered the job: the job's clock (one value per query), or,
+    with ``replayable``, the landing time of the row's file, which a replay of
+    the same files reproduces."""
+    if replayable:
+        return F.col("_metadata.file_modification_time")
+    return F.current_timestamp()

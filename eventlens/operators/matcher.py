@@ -23,6 +23,8 @@ Semantics (all matches are emitted; no skip strategy):
 * ``optional`` lets a step match zero times; ``until`` stops a loop;
 * ``not_next(X)`` forbids X as the very next row, ``not_followed_by(X)``
   forbids X anywhere before the next positive step;
+* ``where_iterative(fn, columns)`` adds a condition that may read the rows
+  matched so far (evaluated on the executors, in Python);
 * ``within(d)`` requires ``last.time - first.time < d``; a partial match whose
   time runs out (or is still open at the end of input) is emitted as a
   ``timeout`` stamped ``first.time + d``.  A partial match killed by a
@@ -55,6 +57,8 @@ class Step:
     stop: Column | None = field(default=None, compare=False)
     negated: bool = False
     optional: bool = False
+    iterative: object = field(default=None, compare=False)
+    iter_cols: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -107,6 +111,12 @@ class Pattern:
     def until(self, cond: Column) -> "Pattern":
         return self._last(stop=cond)
 
+    def where_iterative(self, fn, columns: list[str]) -> "Pattern":
+        """Add a condition to the last step that may read rows matched so far:
+        ``fn(row, matched)`` gets the row's ``columns`` as a dict and a dict
+        from earlier step names to lists of such dicts."""
+        return self._last(iterative=fn, iter_cols=tuple(columns))
+
     def within(self, seconds: float) -> "Pattern":
         return replace(self, within_seconds=seconds)
 
@@ -118,6 +128,7 @@ class _Meta:
     hi: int | None
     greedy: bool
     skippable: bool
+    iterative: object = None
 
 
 def _compile(p: Pattern):
@@ -152,14 +163,16 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
         flags.append(F.coalesce(s.cond, F.lit(False)).alias(f"_f{i}"))
         if s.stop is not None:
             flags.append(F.coalesce(s.stop, F.lit(False)).alias(f"_s{i}"))
-    x = df.select(key, *order, F.col(seq).alias("_seq"), F.unix_micros(F.col(time_col)).alias("_t"), *flags)
+    iter_cols = sorted({c for s in pattern.steps for c in s.iter_cols})
+    x = df.select(key, *order, F.col(seq).alias("_seq"), F.unix_micros(F.col(time_col)).alias("_t"), *flags,
+                  *[F.col(c).alias(f"_v_{c}") for c in iter_cols if c not in (key, *order)])
     within_us = None if pattern.within_seconds is None else int(round(pattern.within_seconds * 1e6))
     n_pos = len(pos)
     n_steps = len(pattern.steps)
     # time chunks are only valid when the order starts with the time column
     chunked = within_us is not None and order and order[0] == time_col
     # plain step data for the executors (Columns stay on the driver)
-    pos = [(i, _Meta(s.contiguity, s.lo, s.hi, s.greedy, s.optional or s.lo == 0)) for i, s in pos]
+    pos = [(i, _Meta(s.contiguity, s.lo, s.hi, s.greedy, s.optional or s.lo == 0, s.iterative)) for i, s in pos]
 
     def step_fn(g):
         seqs, ts = g["_seq"], g["_t"]
@@ -175,6 +188,21 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             out.append((g[key][0], status, int(seqs[taken[0][1]]), int(seqs[taken[-1][1]]), len(taken),
                         steps_map, due))
 
+        def row_values(r):
+            return {c: (g[c][r] if c in (key, *order) else g[f"_v_{c}"][r]) for c in iter_cols}
+
+        def sat(k, r, taken):
+            # the row satisfies positive step k, given the rows matched so far
+            if not f[pos[k][0]][r]:
+                return False
+            fn = pos[k][1].iterative
+            if fn is None:
+                return True
+            matched: dict[str, list[dict]] = {}
+            for kk, rr in taken:
+                matched.setdefault(names[kk], []).append(row_values(rr))
+            return bool(fn(row_values(r), matched))
+
         def finishes(k, cnt):
             # step k has enough rows and every later positive step may match zero times
             return cnt >= pos[k][1].lo and all(pos[j][1].skippable for j in range(k + 1, n_pos))
@@ -205,7 +233,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                 if step_i in stops and stops[step_i][r]:
                     loop_open = False
                 # (a) the loop takes the row (rows it does not match are skipped)
-                took = loop_open and bool(f[step_i][r])
+                took = loop_open and sat(k, r, taken)
                 if took:
                     nt = taken + ((k, r),)
                     if finishes(k, cnt + 1) and trailing is None:
@@ -220,7 +248,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                             blocked = True
                             break
                         nstep = pos[j][1]
-                        if f[pos[j][0]][r] and (nstep.contiguity != "strict" or adj):
+                        if (nstep.contiguity != "strict" or adj) and sat(j, r, taken):
                             nt = taken + ((j, r),)
                             proceeded = True
                             if finishes(j, 1) and trailing is None:
@@ -250,7 +278,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             # a row starts a partial match at every step it satisfies that can
             # come first (leading steps that may match zero times are passed over)
             for j in range(n_pos if own is None or own[r] else 0):
-                if f[pos[j][0]][r]:
+                if sat(j, r, ()):
                     taken = ((j, r),)
                     if finishes(j, 1) and trailing is None:
                         emit(taken, "match")

@@ -189,3 +189,17 @@ def flat_map_udtf(df: DataFrame, udtf_class, return_type: str, columns: list[str
     df.createOrReplaceTempView(view)
     args = ", ".join(f"`{c}`" for c in columns)
     return df.sparkSession.sql(f"SELECT * FROM {view}, LATERAL {name}({args})")
+
+
+def keyed_process(df: DataFrame, keys: list[str], order: list[str],
+                  fn: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]], out_schema: str) -> DataFrame:
+    """Run a user function over each key's rows in ``order`` (keyed process).
+
+    ``fn(key, rows)`` sees the key and the rows as NumPy arrays (times as
+    epoch microseconds, so it can read the clock) and yields output tuples.
+    Many keys share a task; a key's rows stream through in Arrow batches.
+    """
+    def step(g: dict[str, np.ndarray]) -> Iterable[tuple]:
+        return fn(tuple(g[k][0] for k in keys), g)
+
+    return sequential.ordered_groups(df, keys, order, step, out_schema)

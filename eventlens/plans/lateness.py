@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import ingestion_time
 from ..operators import lateness, windows
 from ..sources.parsing import sensor_readings
 from ..sources.tables import keyed_events, read_table
@@ -128,10 +129,14 @@ def write_allowed_lateness(spark: SparkSession, base: str, out_dir: str) -> Data
     return out
 
 
-def ingestion_stamp(spark: SparkSession, base: str) -> DataFrame:
-    """Stamp every row with the time it entered the job (one stamp per input batch)."""
+def ingestion_stamp(spark: SparkSession, base: str, replayable: bool = False) -> DataFrame:
+    """Stamp every row with the time it entered the job (one stamp per input batch).
+
+    With ``replayable`` the stamp is the landing time of the row's file, so a
+    replay of the same files reuses it.
+    """
     ke = keyed_events(spark, base)
-    return ke.select("*", F.current_timestamp().alias("ingested_at"))
+    return ke.select("*", ingestion_time(replayable).alias("ingested_at"))
 
 
 def sensor_window_min(spark: SparkSession, base: str, delay_seconds: int = 1,

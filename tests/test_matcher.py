@@ -92,3 +92,14 @@ def test_time_chunks_give_the_same_matches(members):
     finally:
         m.CHUNK_FACTOR, m.MIN_CHUNK_US = old
     assert whole == small and len(whole) > 0
+
+
+def test_iterative_condition(spark):
+    from .conftest import at
+    rows = [(1, "u", "x", at(1)), (2, "u", "x", at(2)), (3, "u", "y", at(3)), (4, "u", "y", at(4))]
+    df = spark.createDataFrame(rows, "seq long, user string, ip string, ts timestamp")
+    p = Pattern.begin("a", F.lit(True)).followed_by("b", F.lit(True)) \
+        .where_iterative(lambda row, m: row["ip"] != m["a"][0]["ip"], ["ip"])
+    out = match(df, "user", ["ts", "seq"], "ts", p)
+    # each login with the first later login from another address
+    assert sorted((r.start_seq, r.end_seq) for r in out.collect()) == [(1, 3), (2, 3)]

@@ -61,3 +61,21 @@ def test_udf_filter_and_table_function(spark):
 
     rows = udfs.flat_map_udtf(df, Repeat, "i int", ["n"]).collect()
     assert sorted((r.n, r.i) for r in rows) == [(1, 0), (2, 0), (2, 1), (4, 0), (5, 0), (5, 1)]
+
+
+def test_keyed_process_and_time_helpers(spark):
+    from eventlens.functions.columns import format_time, ingestion_time
+    df = spark.createDataFrame([("k", 1, at(1)), ("k", 2, at(2)), ("j", 3, at(3))], "id string, seq long, clock timestamp")
+
+    def stamp(key, rows):
+        # emit each row's name-like label with its clock, as a keyed process function would
+        return [(key[0], int(s), int(c)) for s, c in zip(rows["seq"], rows["clock"])]
+
+    out = udfs.keyed_process(df, ["id"], ["clock", "seq"], stamp, "id string, seq long, clock_us long")
+    assert sorted((r.id, r.seq) for r in out.collect()) == [("j", 3), ("k", 1), ("k", 2)]
+    assert df.select(format_time("clock")).first()[0] == "00:00:01"
+    folder = tempfile.mkdtemp(prefix="stamp-")
+    df.write.parquet(f"{folder}/t")
+    stamped = spark.read.parquet(f"{folder}/t").select(ingestion_time(replayable=True).alias("s"))
+    again = spark.read.parquet(f"{folder}/t").select(ingestion_time(replayable=True).alias("s"))
+    assert sorted(stamped.collect()) == sorted(again.collect())
