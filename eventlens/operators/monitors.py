@@ -2,14 +2,16 @@
 
 Each monitor is built from the generic operators:
 
-* ``order_timeouts``: an interval join (time-bucketed, so hot orders spread)
-  from each creation to payments in ``[created, created + timeout)``, the
-  first payment per creation, and the unmatched creations as timeouts.
+* ``order_timeouts``: per order, the first payment at or after each creation
+  is a running minimum in reverse time order (one skew-safe scan); it serves
+  the creation when it falls before the deadline, else the creation times
+  out.
 * ``hot_runs``: every stretch of three or more hot readings spanning less than
   a bound; stretches are pairs of hot-reading numbers found by a bucketed
   interval join, and their readings are fetched by ``(key, number)``.
 * ``first_change_within``: each login paired with the first later login from
-  another address within a bound (bucketed interval join, then ``min_by``).
+  another address within a bound, found through address runs and the next
+  distinct arrival time (scans and unique-key joins, no pairing).
 * ``address_runs``: every login, and at the start of each new address run the
   first login of the previous run (two ordered scans).
 """
@@ -23,35 +25,41 @@ from . import joins, scan
 
 
 def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Column, is_paid: Column,
-                   timeout_seconds: float, tie: list[str], payload: list[str]) -> DataFrame:
+                   timeout_seconds: float, tie: list[str], payload: list[str],
+                   buckets: int | None = None) -> DataFrame:
     """Pair each created row with the first paid row of the same key in
     ``[created, created + timeout)``; ties on time go to the smallest ``tie``.
 
+    Rows of a key are ordered by time with created rows before paid rows of
+    the same time; the first paid row at or after a creation is then a
+    running minimum over paid rows in reverse order (one skew-safe scan), so
+    no creation is ever paired with more than the one payment it gets.
+
     Returns ``key, created_at, outcome ('paid' | 'timeout'), <payload of the
     emitted row>, event_time, timeout_at``: the paid row for matches, the
     created row itself (and its deadline) for timeouts.
     """
-    t_us = F.unix_micros(time_col)
-    created = orders.where(F.coalesce(is_created, F.lit(False))) \
-        .select(*[F.col(c) for c in dict.fromkeys([key, time_col, *tie, *payload])])
-    paid = orders.where(F.coalesce(is_paid, F.lit(False))) \
-        .select(*[F.col(c) for c in dict.fromkeys([key, time_col, *tie, *payload])])
-    hi = timeout_seconds - 1e-6
-    pairs = joins.interval_join(created, paid, [key], t_us, t_us, 0, hi)
-    cid = [f"l_{c}" for c in created.columns]
-    first = pairs.groupBy(*cid).agg(F.min_by(F.struct(*[F.col(f"r_{c}").alias(c) for c in paid.columns]),
-                                             F.struct(*[F.col(f"r_{c}") for c in [time_col, *tie]])).alias("_p"))
-    c2 = created.select(*[F.col(c).alias(f"l_{c}") for c in created.columns])
-    cond = [c2[c].eqNullSafe(first[c]) for c in cid]
-    j = c2.join(first, cond, "left").select(*[c2[c] for c in cid], first["_p"])
-    paid_out = F.col("_p").isNotNull()
-    deadline = F.timestamp_micros(F.unix_micros(f"l_{time_col}") + int(round(timeout_seconds * 1e6)))
-    return j.select(
-        F.col(f"l_{key}").alias(key), F.col(f"l_{time_col}").alias("created_at"),
+    cols = list(dict.fromkeys([key, time_col, *tie, *payload]))
+    rows = orders.select(*cols, F.coalesce(is_created, F.lit(False)).alias("_c"),
+                         F.coalesce(is_paid, F.lit(False)).alias("_p")).where(F.col("_c") | F.col("_p"))
+    rows = rows.select("*", F.unix_micros(time_col).alias("_t"), F.when(F.col("_c"), 0).otherwise(1).alias("_kind"),
+                       *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie)])
+    # reverse order: later times first, paid rows before created rows of the same time
+    rev = rows.select("*", (-F.col("_t")).alias("_r0"), (-F.col("_kind")).alias("_r1"))
+    order = ["_r0", "_r1", *[f"_tie{i}" for i in range(len(tie))]]
+    first_paid = F.when(F.col("_p"), F.struct(F.col("_t").alias("t"), *[F.col(f"_tie{i}") for i in range(len(tie))],
+                                               F.struct(*[F.col(c) for c in dict.fromkeys([time_col, *payload])])
+                                               .alias("row")))
+    scanned = scan.running(rev, [key], order, [scan.smallest("_fp", first_paid)], buckets=buckets)
+    created = scanned.where(F.col("_c"))
+    timeout_us = int(round(timeout_seconds * 1e6))
+    paid_out = F.col("_fp").isNotNull() & (F.col("_fp.t") < F.col("_t") + timeout_us)
+    return created.select(
+        F.col(key), F.col(time_col).alias("created_at"),
         F.when(paid_out, "paid").otherwise("timeout").alias("outcome"),
-        *[F.when(paid_out, F.col(f"_p.{c}")).otherwise(F.col(f"l_{c}")).alias(c) for c in payload],
-        F.when(paid_out, F.col(f"_p.{time_col}")).otherwise(F.col(f"l_{time_col}")).alias("event_time"),
-        F.when(~paid_out, deadline).alias("timeout_at"))
+        *[F.when(paid_out, F.col(f"_fp.row.{c}")).otherwise(F.col(c)).alias(c) for c in payload],
+        F.when(paid_out, F.col(f"_fp.row.{time_col}")).otherwise(F.col(time_col)).alias("event_time"),
+        F.when(~paid_out, F.timestamp_micros(F.col("_t") + timeout_us)).alias("timeout_at"))
 
 
 def _dedupe_map(entries: Column) -> Column:
@@ -96,22 +104,46 @@ def hot_runs(readings: DataFrame, key: str, order: list[str], time_col: str, hot
 
 
 def first_change_within(logins: DataFrame, key: str, at: str, addr: str, order: list[str], payload: list[str],
-                        within_seconds: float) -> DataFrame:
-    """Each login A with the first later login B (``B.at > A.at``, by ``order``)
-    whose address differs from A's, when ``B.at - A.at < within``.
+                        within_seconds: float, buckets: int | None = None) -> DataFrame:
+    """Each login A with the first later login B (``B.at > A.at``, by ``order``,
+    which must start with ``at``) whose address differs from A's, when
+    ``B.at - A.at < within``.
+
+    Without pairing logins: let F be the first login of the next distinct
+    arrival time after A.  If F's address differs from A's, B is F; otherwise
+    B is the first login of the address run that follows F's run.  Run
+    numbers and next times come from skew-safe scans, and both lookups are
+    equi-joins on unique keys, so a busy user costs no more than a quiet one.
 
     Returns ``key`` and ``earlier_<c>`` / ``later_<c>`` for ``c`` in ``payload``.
     """
+    buckets = scan.resolve_buckets(logins, buckets)
     cols = list(dict.fromkeys([key, at, addr, *order, *payload]))
     x = logins.select(*cols)
-    t_us = F.unix_micros(at)
-    pairs = joins.interval_join(x, x, [key], t_us, t_us, 1e-6, within_seconds - 1e-6)
-    pairs = pairs.where(F.col(f"l_{addr}") != F.col(f"r_{addr}"))
-    lid = [f"l_{c}" for c in cols]
-    best = pairs.groupBy(*lid).agg(F.min_by(F.struct(*[F.col(f"r_{c}").alias(c) for c in payload]),
-                                            F.struct(*[F.col(f"r_{c}") for c in order])).alias("_b"))
-    return best.select(F.col(f"l_{key}").alias(key), *[F.col(f"l_{c}").alias(f"earlier_{c}") for c in payload],
-                       *[F.col(f"_b.{c}").alias(f"later_{c}") for c in payload])
+    # address runs in order
+    x = scan.running(x, [key], order, [scan.previous("_pa", order, F.col(addr))], buckets=buckets)
+    x = x.withColumn("_start", F.col("_pa").isNull() | ~F.col("_pa.v.x").eqNullSafe(F.col(addr))).drop("_pa")
+    x = scan.running(x, [key], order, [scan.count("_run", F.when(F.col("_start"), 1))], buckets=buckets)
+    row = F.struct(*[F.col(c).alias(c) for c in dict.fromkeys([addr, at, *payload])], F.col("_run").alias("_run"))
+    starts = x.where(F.col("_start")).select(F.col(key).alias("_sk"), F.col("_run").alias("_srun"),
+                                              row.alias("_next_run_first"))
+    # first login of every distinct arrival time, and the next distinct time
+    times = x.groupBy(key, at).agg(F.min_by(row, F.struct(*[F.col(c) for c in order])).alias("_first"))
+    rev_t = times.select("*", (-F.unix_micros(at)).alias("_rt"))
+    times = scan.running(rev_t, [key], ["_rt"], [scan.previous("_nt", ["_rt"], F.col(at))], buckets=buckets) \
+        .select(key, at, "_first", F.col("_nt.v.x").alias("_next_at"))
+    nxt = times.select(F.col(key).alias("_fk"), F.col(at).alias("_fat"), F.col("_first").alias("_f"))
+    times = times.join(nxt, (times[key] == nxt["_fk"]) & (times["_next_at"] == nxt["_fat"]), "left") \
+        .select(F.col(key).alias("_tk"), F.col(at).alias("_tat"), "_f")
+    a = x.join(times, (x[key] == times["_tk"]) & (x[at] == times["_tat"]), "inner")
+    a = a.join(starts, (a[key] == starts["_sk"]) & (starts["_srun"] == a["_f._run"] + 1), "left")
+    b = F.when(~F.col(f"_f.{addr}").eqNullSafe(F.col(addr)), F.col("_f")).otherwise(F.col("_next_run_first"))
+    a = a.withColumn("_b", b)
+    within_us = int(round(within_seconds * 1e6))
+    hit = a.where(F.col("_b").isNotNull() &
+                  (F.unix_micros(F.col(f"_b.{at}")) - F.unix_micros(F.col(at)) < within_us))
+    return hit.select(F.col(key), *[F.col(c).alias(f"earlier_{c}") for c in payload],
+                      *[F.col(f"_b.{c}").alias(f"later_{c}") for c in payload])
 
 
 def address_runs(logins: DataFrame, key: str, order: list[str], addr: str, payload: list[str],
