@@ -119,20 +119,24 @@ def delta_firings(df: DataFrame, keys: list[str], arrival: list[str], window_col
     cols = list(dict.fromkeys([*group, *arrival, value, seq, *payload]))
     src = df.select(*cols)
 
-    def step(g):
+    def step(g, st, last):
         v = g[value]
-        anchor, best = v[0], 0
         out = []
-        for i in range(1, len(v)):
-            if v[i] >= v[best]:
-                best = i
-            if v[i] - anchor > threshold:
-                anchor = v[i]
-                out.append((*[g[k][0] for k in group], g[seq][i], i + 1, *[g[c][best] for c in payload]))
-        return out
+        for i in range(len(v)):
+            if st is None:             # the group's first row is the anchor
+                st = {"key": tuple(g[k][i] for k in group), "anchor": v[i], "best": v[i],
+                      "pay": tuple(g[c][i] for c in payload), "n": 1}
+                continue
+            st["n"] += 1
+            if v[i] >= st["best"]:
+                st["best"], st["pay"] = v[i], tuple(g[c][i] for c in payload)
+            if v[i] - st["anchor"] > threshold:
+                st["anchor"] = v[i]
+                out.append((*st["key"], g[seq][i], st["n"], *st["pay"]))
+        return out, st
 
     schema = ", ".join(_types(src, group) + ["fire_seq bigint", "n_rows bigint"] + _types(src, payload))
-    out = sequential.ordered_groups(src, group, arrival, step, schema)
+    out = sequential.ordered_chunks(src, group, arrival, step, schema)
     return _restore_ts(out, src, out.columns)
 
 
@@ -154,34 +158,33 @@ def count_or_timeout_firings(df: DataFrame, keys: list[str], arrival: list[str],
     timeout_us = int(round(timeout_seconds * 1_000_000))
     win_us = window_seconds * 1_000_000
 
-    def step(g):
+    def step(g, st, last):
         c, v = g[clock], g[rank_value]
-        end = int(g[window_col][0]) + win_us
         out = []
+        if st is None and len(c):
+            st = {"key": tuple(g[k][0] for k in group), "end": int(g[window_col][0]) + win_us,
+                  "start": None, "n": 0, "best": None, "pay": None}
 
-        def emit(at, s, e):
-            best = s
-            for j in range(s, e):
-                if v[j] >= v[best]:
-                    best = j
-            out.append((*[g[k][0] for k in group], int(at), e - s, *[g[p][best] for p in payload]))
+        def emit(at):
+            out.append((*st["key"], int(at), st["n"], *st["pay"]))
+            st.update(start=None, n=0, best=None, pay=None)
 
-        start = None
         for i in range(len(c)):
-            if start is not None and c[start] + timeout_us <= c[i]:
-                emit(c[start] + timeout_us, start, i)
-                start = None
-            if start is None:
-                start = i
-            if i - start + 1 == max_count:
-                emit(c[i], start, i + 1)
-                start = None
-        if start is not None and c[start] + timeout_us < end:
-            emit(c[start] + timeout_us, start, len(c))
-        return out
+            if st["start"] is not None and st["start"] + timeout_us <= c[i]:
+                emit(st["start"] + timeout_us)          # a due timer fires before the row
+            if st["start"] is None:
+                st["start"] = c[i]
+            st["n"] += 1
+            if st["best"] is None or v[i] >= st["best"]:
+                st["best"], st["pay"] = v[i], tuple(g[p][i] for p in payload)
+            if st["n"] == max_count:
+                emit(c[i])
+        if last and st is not None and st["start"] is not None and st["start"] + timeout_us < st["end"]:
+            emit(st["start"] + timeout_us)
+        return out, st
 
     schema = ", ".join(_types(src, group) + ["fired_at bigint", "n_rows bigint"] + _types(src, payload))
-    out = sequential.ordered_groups(src, group, arrival, step, schema)
+    out = sequential.ordered_chunks(src, group, arrival, step, schema)
     out = _restore_ts(out, src, out.columns).withColumn("fired_at", F.timestamp_micros("fired_at"))
     return out.select(*keys, window_col, "fired_at", "n_rows", *payload)
 

@@ -13,9 +13,11 @@ are carried into the next batch, so at most one group (plus one batch) is in
 memory at a time.  The per-group ``step`` sees NumPy views, never pandas
 objects, so the per-group cost is a few microseconds.
 
-Groups should be bounded (a key and a window, or a key whose rows the caller
-has already cut by time); a single unbounded group is still processed in
-order, streaming through batches, but by one task.
+``ordered_groups`` hands each step a whole group, so groups should be bounded
+(a key and a window, or a key cut into time chunks).  ``ordered_chunks``
+hands a step consecutive pieces of a group together with the state it
+carried from the previous piece, so memory stays at one Arrow batch however
+large a group grows; a single huge group is still walked by one task.
 """
 
 from __future__ import annotations
@@ -53,6 +55,61 @@ def _boundaries(pdf: pd.DataFrame, group_cols: list[str]) -> np.ndarray:
     return np.flatnonzero(change)
 
 
+def _key_at(arrays: dict[str, np.ndarray], group_cols: list[str], i: int) -> tuple:
+    return tuple(("\x00<null>" if arrays[c][i] is None else arrays[c][i]) for c in group_cols)
+
+
+def ordered_chunks(df: DataFrame, group_cols: list[str], order_cols: list[str], step,
+                   out_schema: str, partitions: int | None = None) -> DataFrame:
+    """Like :func:`ordered_groups`, for steps that carry their own state.
+
+    ``step(chunk, state, last)`` receives consecutive pieces of one group in
+    order (NumPy arrays, possibly empty at the very end), the state it
+    returned for the previous piece (``None`` for a group's first piece) and
+    whether the group ends with this piece; it returns ``(rows, state)``.
+    Memory stays at one Arrow batch however large a group is.
+    """
+    src, _ = _to_micros(df)
+    names = src.columns
+    out_names = [part.strip().split()[0].strip("`") for part in _split_ddl(out_schema)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state, open_key, empty = None, None, None
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            arrays = {c: pdf[c].to_numpy() for c in names}
+            if empty is None:
+                empty = {c: a[:0] for c, a in arrays.items()}
+            starts = _boundaries(pdf, group_cols)
+            ends = np.append(starts[1:], len(pdf))
+            rows: list[tuple] = []
+            for gi, (s, e) in enumerate(zip(starts, ends)):
+                key = _key_at(arrays, group_cols, s)
+                prior = None
+                if gi == 0 and open_key is not None:
+                    if key == open_key:
+                        prior = state
+                    else:
+                        out, _ = step(empty, state, True)
+                        rows.extend(out)
+                open_key = None
+                chunk = {c: a[s:e] for c, a in arrays.items()}
+                if gi == len(starts) - 1:
+                    out, state = step(chunk, prior, False)     # the group may go on in the next batch
+                    open_key = key
+                else:
+                    out, _ = step(chunk, prior, True)
+                rows.extend(out)
+            yield pd.DataFrame.from_records(rows, columns=out_names)
+        if open_key is not None:
+            out, _ = step(empty, state, True)
+            yield pd.DataFrame.from_records(out, columns=out_names)
+
+    parted = src.repartition(partitions, *group_cols) if partitions else src.repartition(*group_cols)
+    return parted.sortWithinPartitions(*group_cols, *order_cols).mapInPandas(run, out_schema)
+
+
 def ordered_groups(df: DataFrame, group_cols: list[str], order_cols: list[str], step: Step,
                    out_schema: str, partitions: int | None = None) -> DataFrame:
     """Run ``step`` over each group's rows in ``order_cols`` order.

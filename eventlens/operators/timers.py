@@ -64,23 +64,26 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], clock: str, value:
         .drop(*rorder).withColumn("_next_c", F.col("_n.v.x")).drop("_n")
     x = x.select(key, "_run", *order, F.unix_micros("_c").alias("_cu"), "_v", "_prev_v", "_start", "_next_c")
 
-    def step(g):
-        c, v, pv, st, nxt = g["_cu"], g["_v"], g["_prev_v"], g["_start"], g["_next_c"]
-        armed = None
+    def step(g, st, last):
+        c, v, pv, start, nxt = g["_cu"], g["_v"], g["_prev_v"], g["_start"], g["_next_c"]
+        if st is None:
+            st = {"key": g[key][0] if len(c) else None, "armed": None, "next": None}
         out = []
         for i in range(len(c)):
-            if armed is not None and armed <= c[i]:
-                out.append((g[key][0], int(armed)))
-                armed = None
-            if st[i]:
-                armed = None
-            elif v[i] > pv[i] and armed is None:
-                armed = int(c[i]) + d_us
-        last_next = nxt[-1]
-        if armed is not None and (last_next is None or last_next != last_next or armed <= last_next):
-            out.append((g[key][0], int(armed)))
-        return out
+            if st["armed"] is not None and st["armed"] <= c[i]:
+                out.append((st["key"], int(st["armed"])))
+                st["armed"] = None
+            if start[i]:
+                st["armed"] = None
+            elif v[i] > pv[i] and st["armed"] is None:
+                st["armed"] = int(c[i]) + d_us
+            st["next"] = nxt[i]
+        if last and st["armed"] is not None:
+            n = st["next"]
+            if n is None or n != n or st["armed"] <= n:     # no next reading, or it comes after the timer
+                out.append((st["key"], int(st["armed"])))
+        return out, st
 
     kt = x.schema[key].dataType.simpleString()
-    out = sequential.ordered_groups(x, [key, "_run"], order, step, f"`{key}` {kt}, alert_us bigint")
+    out = sequential.ordered_chunks(x, [key, "_run"], order, step, f"`{key}` {kt}, alert_us bigint")
     return out.select(key, F.timestamp_micros("alert_us").alias("alert_at"))

@@ -93,14 +93,15 @@ def reduce_windows(df: DataFrame, keys: list[str], window_col: str, order: list[
     """
     group = [*keys, window_col]
 
-    def step(g: dict[str, np.ndarray]) -> Iterable[tuple]:
-        rows = list(zip(*[g[c] for c in value_cols]))
-        acc = rows[0]
-        for r in rows[1:]:
-            acc = reduce_fn(acc, r)
-        return [(*[g[k][0] for k in group], *acc)]
+    def step(g: dict[str, np.ndarray], st, last):
+        for r in zip(*[g[c] for c in value_cols]):
+            if st is None:
+                st = {"key": tuple(g[k][0] for k in group), "acc": r}
+            else:
+                st["acc"] = reduce_fn(st["acc"], r)
+        return ([(*st["key"], *st["acc"])] if last and st is not None else []), st
 
-    return sequential.ordered_groups(df, group, order, step, out_schema)
+    return sequential.ordered_chunks(df, group, order, step, out_schema)
 
 
 class Accumulator:
@@ -149,14 +150,16 @@ def accumulate_windows(df: DataFrame, keys: list[str], window_col: str, value_co
 
     parts = src.mapInPandas(partial, f"{key_schema}, _state binary")
 
-    def merge(g: dict[str, np.ndarray]) -> Iterable[tuple]:
-        states = [pickle.loads(s) for s in g["_state"]]
-        acc = states[0]
-        for s in states[1:]:
-            acc = agg.merge(acc, s)
-        return [(*[g[k][0] for k in group], *agg.result(acc))]
+    def merge(g: dict[str, np.ndarray], st, last):
+        for blob in g["_state"]:
+            part = pickle.loads(blob)
+            if st is None:
+                st = {"key": tuple(g[k][0] for k in group), "acc": part}
+            else:
+                st["acc"] = agg.merge(st["acc"], part)
+        return ([(*st["key"], *agg.result(st["acc"]))] if last and st is not None else []), st
 
-    return sequential.ordered_groups(parts, group, [], merge, out_schema)
+    return sequential.ordered_chunks(parts, group, [], merge, out_schema)
 
 
 def udf_filter(df: DataFrame, fn: Callable[[pd.DataFrame], pd.Series], columns: list[str]) -> DataFrame:

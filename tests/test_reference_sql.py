@@ -239,3 +239,17 @@ def test_ingestion_stamp_laws(spark, small):
     start = time.time()
     out = lateness.ingestion_stamp(spark, small).select(F.unix_micros("ingested_at").alias("t")).distinct().collect()
     assert len(out) == 1 and out[0].t >= int(start * 1e6) - 1_000_000
+
+
+def test_sequential_jobs_across_tiny_batches(spark, small):
+    """Groups that straddle many Arrow batches give the same results."""
+    jobs = [firing.fire_on_delta, firing.fire_count_or_timeout, monitors.sensor_rising_alert,
+            routing.user_reduce_accumulate]
+    want = [sorted(tuple(r) for r in j(spark, small).collect()) for j in jobs]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = [sorted(tuple(r) for r in j(spark, small).collect()) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == want
