@@ -8,7 +8,7 @@ bound runs here:
    conditions stay JVM-side and are pushed into the scan where possible);
 2. rows are hash-partitioned by key and sorted within partitions, and one
    incremental automaton per key walks them in order
-   (:func:`eventlens.operators.sequential.ordered_groups`), keeping only live
+   (:func:`eventlens.operators.sequential.ordered_chunks`), keeping only live
    partial matches in memory, never the key's rows.  With a time bound
    (``within``) each key is further cut into time chunks that overlap by the
    bound, so a key with a third of all rows is spread over many tasks.
@@ -174,22 +174,27 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
     # plain step data for the executors (Columns stay on the driver)
     pos = [(i, _Meta(s.contiguity, s.lo, s.hi, s.greedy, s.optional or s.lo == 0, s.iterative)) for i, s in pos]
 
-    def step_fn(g):
+    def step_fn(g, st, last):
+        # State carried across pieces of one group: the key, the number of rows
+        # seen so far and the live partial matches.  A partial match is
+        # (k = current positive step, cnt = rows taken by it, taken), and each
+        # taken row is (step, row number in the group, seq, time, values).
         seqs, ts = g["_seq"], g["_t"]
         f = {i: g[f"_f{i}"] for i in range(n_steps)}
         stops = {i: g[f"_s{i}"] for i in range(n_steps) if f"_s{i}" in g}
         own = g.get("_own")
+        if st is None:
+            st = {"key": g[key][0] if len(seqs) else None, "base": 0, "partials": []}
         out = []
 
         def emit(taken, status, due=None):
             steps_map: dict[str, list[int]] = {}
-            for k, r in taken:
-                steps_map.setdefault(names[k], []).append(int(seqs[r]))
-            out.append((g[key][0], status, int(seqs[taken[0][1]]), int(seqs[taken[-1][1]]), len(taken),
-                        steps_map, due))
+            for e in taken:
+                steps_map.setdefault(names[e[0]], []).append(int(e[2]))
+            out.append((st["key"], status, int(taken[0][2]), int(taken[-1][2]), len(taken), steps_map, due))
 
         def row_values(r):
-            return {c: (g[c][r] if c in (key, *order) else g[f"_v_{c}"][r]) for c in iter_cols}
+            return {c: (g[c][r] if c in (key, *order) else g[f"_v_{c}"][r]) for c in iter_cols} if iter_cols else None
 
         def sat(k, r, taken):
             # the row satisfies positive step k, given the rows matched so far
@@ -199,8 +204,8 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             if fn is None:
                 return True
             matched: dict[str, list[dict]] = {}
-            for kk, rr in taken:
-                matched.setdefault(names[kk], []).append(row_values(rr))
+            for e in taken:
+                matched.setdefault(names[e[0]], []).append(e[4])
             return bool(fn(row_values(r), matched))
 
         def finishes(k, cnt):
@@ -211,14 +216,22 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             # a negation before positive step k_next forbids row r
             return any(f[gi][r] and (kind == "relaxed" or adj) for gi, kind in guards[k_next])
 
-        # a partial match: (k = current positive step, cnt = rows taken by it, taken = ((k, row), ...))
-        partials: list[tuple] = []
+        partials = st["partials"]
         for r in range(len(seqs)):
             t = ts[r]
+            rg = st["base"] + r
+            entry = None
+
+            def take(k):
+                nonlocal entry
+                if entry is None:
+                    entry = (rg, int(seqs[r]), int(t), row_values(r))
+                return (k, *entry)
+
             if within_us is not None:
                 live = []
                 for p in partials:
-                    first_t = ts[p[2][0][1]]
+                    first_t = p[2][0][3]
                     if t - first_t >= within_us:
                         emit(p[2], "timeout", int(first_t) + within_us)
                     else:
@@ -227,15 +240,14 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             nxt: list[tuple] = []
             for k, cnt, taken in partials:
                 step_i, step = pos[k]
-                last = taken[-1][1]
-                adj = r == last + 1
+                adj = rg == taken[-1][1] + 1
                 loop_open = step.hi is None or cnt < step.hi
                 if step_i in stops and stops[step_i][r]:
                     loop_open = False
                 # (a) the loop takes the row (rows it does not match are skipped)
                 took = loop_open and sat(k, r, taken)
                 if took:
-                    nt = taken + ((k, r),)
+                    nt = taken + (take(k),)
                     if finishes(k, cnt + 1) and trailing is None:
                         emit(nt, "match")
                     nxt.append((k, cnt + 1, nt))
@@ -249,7 +261,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                             break
                         nstep = pos[j][1]
                         if (nstep.contiguity != "strict" or adj) and sat(j, r, taken):
-                            nt = taken + ((j, r),)
+                            nt = taken + (take(j),)
                             proceeded = True
                             if finishes(j, 1) and trailing is None:
                                 emit(nt, "match")
@@ -279,7 +291,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             # come first (leading steps that may match zero times are passed over)
             for j in range(n_pos if own is None or own[r] else 0):
                 if sat(j, r, ()):
-                    taken = ((j, r),)
+                    taken = (take(j),)
                     if finishes(j, 1) and trailing is None:
                         emit(taken, "match")
                     if trailing is not None or not (finishes(j, 1) and pos[j][1].hi == 1 and j + 1 >= n_pos):
@@ -287,10 +299,12 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                 if not pos[j][1].skippable:
                     break
             partials = nxt
-        if within_us is not None:
+        st["partials"] = partials
+        st["base"] += len(seqs)
+        if last and within_us is not None:
             for _, _, taken in partials:
-                emit(taken, "timeout", int(ts[taken[0][1]]) + within_us)
-        return out
+                emit(taken, "timeout", int(taken[0][3]) + within_us)
+        return out, st
 
     kt = x.schema[key].dataType.simpleString()
     schema = (f"`{key}` {kt}, status string, start_seq bigint, end_seq bigint, n_rows bigint, "
@@ -306,6 +320,6 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
         x = x.withColumn("_chunk", F.explode(F.when(into_prev, F.array(own, own - 1)).otherwise(F.array(own))))
         x = x.withColumn("_own", F.col("_chunk") == own)
         group = [key, "_chunk"]
-    out = sequential.ordered_groups(x, group, order, step_fn, schema)
+    out = sequential.ordered_chunks(x, group, order, step_fn, schema)
     return out.select(key, "status", "start_seq", "end_seq", "n_rows", "steps",
                       F.timestamp_micros("timeout_us").alias("timeout_at"))

@@ -103,3 +103,16 @@ def test_iterative_condition(spark):
     out = match(df, "user", ["ts", "seq"], "ts", p)
     # each login with the first later login from another address
     assert sorted((r.start_seq, r.end_seq) for r in out.collect()) == [(1, 3), (2, 3)]
+
+
+def test_matcher_across_tiny_batches(spark, members):
+    p = Pattern.begin("a", _a()).one_or_more().next("b", _b()).followed_by("c", F.col("age") == 18).within(60)
+    q = Pattern.begin("a", _a()).followed_by_any("b", _b())
+    want = [_general(members, p), _general(members, q)]
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = [_general(members, p), _general(members, q)]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == want
