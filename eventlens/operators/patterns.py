@@ -14,7 +14,7 @@ computed with the skew-safe scan (:mod:`eventlens.operators.scan`):
 Matches that hold several rows of a loop (``times``, ``oneOrMore`` ...) are
 then produced as ranges of row numbers and resolved by an equi-join on
 ``(key, number)``, so even a key with a third of all rows is spread over
-many tasks.  Where the contract of a pattern makes its output grow with the
+many tasks.  Where the definition of a pattern makes its output grow with the
 square of a key's length (``followedByAny``, ``oneOrMore``, ``until``), the
 output rows are generated from ranges in parallel, never by pairing rows
 inside one task.

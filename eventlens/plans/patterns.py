@@ -14,7 +14,7 @@ from ..sources.tables import member_records
 
 KEY = "feed"
 ARRIVAL = ["clock", "seq"]
-# Name used by the reference's name conditions.
+# Default person name tested by the name conditions p4 and p5.
 DEFAULT_NAME = "小明"
 
 

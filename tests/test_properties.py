@@ -1,5 +1,5 @@
 """Properties: scan results do not depend on how rows are split into ranges,
-and the small fixture goldens."""
+and small recorded examples."""
 
 from __future__ import annotations
 
