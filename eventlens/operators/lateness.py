@@ -80,7 +80,7 @@ def allowed_lateness(df: DataFrame, keys: list[str], arrival: list[str], event_u
     columns of the emitted row; ``trigger_seq`` is the late or too-late row's
     ``seq``.
     """
-    buckets = scan.resolve_buckets(df, buckets)
+    buckets = scan.resolve_buckets(df, buckets, arrival[0])
     size_us = size_seconds * 1_000_000
     wm = with_watermark(df, arrival, event_us, delay_seconds, buckets=buckets).withColumn("_t", event_us)
     ws_us = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))

@@ -118,63 +118,103 @@ def _numeric(col: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-def _bucket_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    fixed = spark.conf.get(BUCKETS_CONF, None)
-    if fixed:
-        return max(1, int(fixed))
-    per = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    cap = int(spark.conf.get(MAX_BUCKETS_CONF, str(DEFAULT_MAX_BUCKETS)))
-    rows = df.count()
-    return max(1, min(cap, math.ceil(rows / max(per, 1))))
+@dataclass(frozen=True)
+class Ranges:
+    """Order ranges for scans: boundaries of the first order column.
 
+    Any sorted boundaries give correct scans; good ones give balanced cells.
+    Plan them once per operator and pass them to every scan over the same
+    order column, so the sketch pass is not repeated.
+    """
 
-def resolve_buckets(df: DataFrame, buckets: int | None) -> int:
-    """The number of order ranges for scans over ``df``: ``buckets`` when given,
-    else ``eventlens.scan.buckets`` when set, else one per
-    ``eventlens.scan.rowsPerBucket`` rows (one count job).
+    column: str
+    bounds: tuple = ()
 
-    Operators that chain several scans over the same rows resolve it once and
-    pass it on, so the count is not repeated for every scan.
-    """
-    return _bucket_count(df) if buckets is None else max(1, int(buckets))
+    @property
+    def n(self) -> int:
+        return len(self.bounds) + 1
 
 
-def range_bucket(df: DataFrame, column: str, n: int) -> Column:
-    """An integer column cutting ``column`` into about ``n`` ordered ranges.
+def _conf_int(spark, key: str, default: int) -> int:
+    return int(spark.conf.get(key, str(default)))
 
-    The bucket is non-decreasing in ``column``, so concatenating the ranges in
-    bucket order preserves the column's order.  Boundaries come from
-    ``approxQuantile`` (one distributed pass, a few numbers to the driver) for
-    numeric and time columns, and from a bounded ordered sample otherwise.
-    Repeated boundary values collapse, which only makes the ranges coarser.
+
+def _thin(values: list, n: int) -> tuple:
+    """About ``n - 1`` distinct boundaries taken evenly from sorted ``values``."""
+    if n <= 1 or not values:
+        return ()
+    step = len(values) / n
+    picked = [values[min(len(values) - 1, int(round(step * i)))] for i in range(1, n)]
+    out = []
+    for v in picked:
+        if not out or v != out[-1]:
+            out.append(v)
+    return tuple(out)
+
+
+def plan_ranges(df: DataFrame, column: str, buckets: int | None = None) -> Ranges:
+    """Boundaries cutting ``column`` into about ``n`` ranges of equal row count.
+
+    ``n`` is ``buckets`` when given, else ``eventlens.scan.buckets`` when set,
+    else one range per ``eventlens.scan.rowsPerBucket`` rows (at most
+    ``eventlens.scan.maxBuckets``), found with a count that reads no columns.
+    Only when more than one range is needed does a second pass compute the
+    boundaries: ``percentile_approx`` for numeric and time columns (only the
+    ``n - 1`` values reach the driver), a bounded ordered sample otherwise.
     """
-    dtype = df.schema[column].dataType
-    num = _numeric(F.col(column), dtype)
+    spark = df.sparkSession
+    per = max(_conf_int(spark, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET), 1)
+    cap = max(_conf_int(spark, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS), 1)
+    fixed = buckets if buckets is not None else spark.conf.get(BUCKETS_CONF, None)
+    rows = None
+    if fixed is not None:
+        n = max(1, min(cap, int(fixed)))
+    else:
+        rows = df.count()
+        n = max(1, min(cap, math.ceil(rows / per)))
+    if n <= 1:
+        return Ranges(column)
+    num = _numeric(F.col(column), df.schema[column].dataType)
     if num is not None:
         probs = [i / n for i in range(1, n)]
-        qs = df.select(num.alias("_q")).where(F.col("_q").isNotNull()) \
-            .approxQuantile("_q", probs, 1.0 / (4 * n))
-        bounds = sorted(set(qs))
-        if not bounds:
-            return F.lit(0)
-        return _search(bounds, num)
-    # Non-numeric: ordered sample, sorted by Spark itself.
-    rows = df.count()
+        qs = df.where(num.isNotNull()).agg(F.percentile_approx(num, probs, max(10_000, 4 * n)).alias("q")) \
+            .first()["q"] or []
+        return Ranges(column, tuple(sorted(set(qs))))
+    rows = df.count() if rows is None else rows
     frac = min(1.0, 32.0 * n / max(rows, 1))
-    sample = (df.select(F.col(column).alias("_q")).where(F.col("_q").isNotNull())
-              .sample(False, frac, seed=17).orderBy("_q").collect())
-    if not sample:
-        return F.lit(0)
-    step = max(1, len(sample) // n)
-    bounds = []
-    for i in range(step, len(sample), step):
-        v = sample[i]["_q"]
-        if not bounds or v != bounds[-1]:
-            bounds.append(v)
-    if not bounds:
+    sample = [r["_q"] for r in (df.select(F.col(column).alias("_q")).where(F.col("_q").isNotNull())
+                                .sample(False, frac, seed=17).orderBy("_q").collect())]
+    return Ranges(column, _thin(sample, n))
+
+
+def resolve_buckets(df: DataFrame, buckets, column: str | None = None):
+    """Plan order ranges once for an operator that chains several scans.
+
+    With ``column`` it returns :class:`Ranges` for that order column, which
+    every scan ordered by it reuses; without, the number of ranges.
+    """
+    if isinstance(buckets, Ranges):
+        return buckets
+    if column is not None:
+        return plan_ranges(df, column, buckets)
+    if buckets is not None:
+        return max(1, int(buckets))
+    spark = df.sparkSession
+    fixed = spark.conf.get(BUCKETS_CONF, None)
+    if fixed:
+        return max(1, int(fixed))
+    per = max(_conf_int(spark, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET), 1)
+    cap = max(_conf_int(spark, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS), 1)
+    return max(1, min(cap, math.ceil(df.count() / per)))
+
+
+def range_bucket(ranges: Ranges, df: DataFrame) -> Column:
+    """An integer column numbering the range of each row; non-decreasing in
+    the order column, so ranges in number order preserve the order."""
+    if not ranges.bounds:
         return F.lit(0)
-    return _search(bounds, F.col(column))
+    num = _numeric(F.col(ranges.column), df.schema[ranges.column].dataType)
+    return _search(list(ranges.bounds), num if num is not None else F.col(ranges.column))
 
 
 def _search(bounds: list, x: Column) -> Column:
@@ -226,21 +266,26 @@ def _merge(a: Agg, carry: Column, local: Column) -> Column:
 
 
 def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
-            buckets: int | None = None) -> DataFrame:
+            buckets: "int | Ranges | None" = None) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` must be a total order within each key (end it with a unique
-    column).  ``buckets`` forces the number of order ranges; by default it is
-    derived from the row count (one range per ``eventlens.scan.rowsPerBucket``
-    rows, at most ``eventlens.scan.maxBuckets``).
+    column).  ``buckets`` is planned :class:`Ranges` (reused when they are for
+    ``order[0]``), a number of ranges, or None to plan from the row count
+    (one range per ``eventlens.scan.rowsPerBucket`` rows, at most
+    ``eventlens.scan.maxBuckets``).
     """
     keys, order = list(keys), list(order)
-    n = resolve_buckets(df, buckets)
-    if n <= 1:
+    if isinstance(buckets, Ranges) and buckets.column == order[0]:
+        ranges = buckets
+    else:
+        n = buckets.n if isinstance(buckets, Ranges) else buckets
+        ranges = plan_ranges(df, order[0], n)
+    if ranges.n <= 1:
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.select("*", *[_window_agg(a, w).alias(a.name) for a in aggs])
 
-    d = df.withColumn("_ob", range_bucket(df, order[0], n))
+    d = df.withColumn("_ob", range_bucket(ranges, df))
     cell = d.groupBy(*keys, "_ob").agg(*[_partial(a).alias(f"_p{i}") for i, a in enumerate(aggs)])
     wc = Window.partitionBy(*keys).orderBy("_ob") if keys else Window.orderBy("_ob")
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)

@@ -56,10 +56,11 @@ def sessions(df: DataFrame, keys: list[str], ts: str | Column, gap: str | Column
         .withColumn("_end", F.unix_micros(ts_col.cast("timestamp") + _as_interval(gap)))
     # one row per key and distinct start time: a unique scan order, pre-aggregated
     times = x.groupBy(*keys, "_st").agg(F.max("_end").alias("_e1"))
+    ranges = scan.plan_ranges(times, "_st", n)
     times = scan.running(times, keys, ["_st"], [scan.largest("_prev_end", F.col("_e1"), inclusive=False)],
-                         buckets=n)
+                         buckets=ranges)
     times = times.withColumn("_start", F.col("_prev_end").isNull() | (F.col("_st") > F.col("_prev_end")))
-    times = scan.running(times, keys, ["_st"], [scan.count("_sid", F.when(F.col("_start"), 1))], buckets=n)
+    times = scan.running(times, keys, ["_st"], [scan.count("_sid", F.when(F.col("_start"), 1))], buckets=ranges)
     ids = times.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_st").alias("_t2"), "_sid")
     cond = [x[k].eqNullSafe(ids[f"_k{i}"]) for i, k in enumerate(keys)] + [x["_st"] == ids["_t2"]]
     y = x.join(ids, cond, "inner")
