@@ -285,24 +285,44 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
         return df.select("*", *[_window_agg(a, w).alias(a.name) for a in aggs])
 
+    # Null-safe key columns (value filled, plus an is-null flag) partition the
+    # cell window and key the carry join alike, so the join reuses the
+    # window's partitioning instead of shuffling the rows a second time.
     d = df.withColumn("_ob", range_bucket(ranges, df))
-    cell = d.groupBy(*keys, "_ob").agg(*[_partial(a).alias(f"_p{i}") for i, a in enumerate(aggs)])
-    wc = Window.partitionBy(*keys).orderBy("_ob") if keys else Window.orderBy("_ob")
+    part = []
+    for j, k in enumerate(keys):
+        d = d.withColumn(f"_nk{j}", _filled(F.col(k), df.schema[k].dataType)) \
+             .withColumn(f"_nn{j}", F.col(k).isNull())
+        part += [f"_nk{j}", f"_nn{j}"]
+    cell = d.groupBy(*part, "_ob").agg(*[_partial(a).alias(f"_p{i}") for i, a in enumerate(aggs)])
+    wc = Window.partitionBy(*part).orderBy("_ob") if part else Window.orderBy("_ob")
     wc = wc.rowsBetween(Window.unboundedPreceding, -1)
-    carry = cell.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)],
-                        F.col("_ob").alias("_cb"),
+    carry = cell.select(*[F.col(c).alias(f"_c{c}") for c in part], F.col("_ob").alias("_cb"),
                         *[_carry(a, f"_p{i}", wc).alias(f"_c{i}") for i, a in enumerate(aggs)])
-    wl = Window.partitionBy(*keys, "_ob").orderBy(*order)
+    wl = Window.partitionBy(*part, "_ob").orderBy(*order)
     local = d.select("*", *[_window_agg(a, wl).alias(f"_l{i}") for i, a in enumerate(aggs)])
-    cond = F.col("_ob") == F.col("_cb")
-    for j, k in enumerate(keys):
-        cond = cond & local[k].eqNullSafe(F.col(f"_k{j}"))
+    cond = [local[c] == carry[f"_c{c}"] for c in part] + [local["_ob"] == carry["_cb"]]
     joined = local.join(carry, cond, "left")
-    return joined.select(*[F.col(c) for c in df.columns],
+    return joined.select(*[local[c] for c in df.columns],
                          *[_merge(a, F.col(f"_c{i}"), F.col(f"_l{i}")).alias(a.name)
                            for i, a in enumerate(aggs)])
 
 
+def _filled(c: Column, dtype: T.DataType) -> Column:
+    """``c`` with nulls replaced by a fixed value of its type (paired with an
+    is-null flag, this keys nulls as their own group with plain equality)."""
+    if isinstance(dtype, T.StringType):
+        return F.coalesce(c, F.lit(""))
+    if isinstance(dtype, T.BooleanType):
+        return F.coalesce(c, F.lit(False))
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                          T.DecimalType)):
+        return F.coalesce(c, F.lit(0).cast(dtype))
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.coalesce(c, F.lit(0).cast("timestamp").cast(dtype))
+    return F.coalesce(c.cast("string"), F.lit(""))
+
+
 def row_number(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",
                buckets: int | None = None) -> DataFrame:
     """1-based position of each row within its key, in ``order``."""
