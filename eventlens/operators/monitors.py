@@ -117,7 +117,7 @@ def first_change_within(logins: DataFrame, key: str, at: str, addr: str, order:
 
     Returns ``key`` and ``earlier_<c>`` / ``later_<c>`` for ``c`` in ``payload``.
     """
-    buckets = scan.resolve_buckets(logins, buckets, order[0])
+    buckets = scan.resolve_buckets(logins, buckets, order[0], [key])
     cols = list(dict.fromkeys([key, at, addr, *order, *payload]))
     x = logins.select(*cols)
     # address runs in order
@@ -150,7 +150,7 @@ def address_runs(logins: DataFrame, key: str, order: list[str], addr: str, paylo
                  buckets: int | None = None) -> DataFrame:
     """Every login with ``changed`` and, at the start of each address run after
     the first, ``stored_<c>`` from the first login of the previous run."""
-    buckets = scan.resolve_buckets(logins, buckets, order[0])
+    buckets = scan.resolve_buckets(logins, buckets, order[0], [key])
     s1 = scan.running(logins, [key], order, [scan.previous("_prev", order, F.col(addr))], buckets=buckets)
     start = F.col("_prev").isNull() | ~F.col("_prev.v.x").eqNullSafe(F.col(addr))
     s1 = s1.withColumn("_start", start)

@@ -53,7 +53,7 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], prev_value: Colum
                     next_value: Column | None = None, buckets: int | None = None) -> DataFrame:
     """Add ``_prev`` / ``_next``: the previous / next row's value within the key
     (read ``.v.x``; the struct itself is null at the key's edge)."""
-    buckets = scan.resolve_buckets(df, buckets, order[0])
+    buckets = scan.resolve_buckets(df, buckets, order[0], [key])
     out = df
     if prev_value is not None:
         out = scan.running(out, [key], order, [scan.previous("_prev", order, prev_value)], buckets=buckets)
@@ -103,7 +103,7 @@ def strict_chain(df: DataFrame, key: str, order: list[str], steps: list[Column],
     Each row carries the previous row's (flags, seqs) forward, one scan per
     extra step.  Returns ``key, s1_seq, s2_seq, ...``.
     """
-    buckets = scan.resolve_buckets(df, buckets, order[0])
+    buckets = scan.resolve_buckets(df, buckets, order[0], [key])
     n = len(steps)
     y = df.select(key, *order, F.col(seq).alias("_seq"),
                   *[_pred(s).alias(f"_s{i}") for i, s in enumerate(steps)])
@@ -200,7 +200,7 @@ def loop_next(df: DataFrame, key: str, order: list[str], a: Column, b: Column, l
     With ``optional``, every B also matches alone (``n_a = 0``).  Returns
     ``key, b_seq, n_a, a_seqs`` (A seqs in order).
     """
-    buckets = scan.resolve_buckets(df, buckets, order[0])
+    buckets = scan.resolve_buckets(df, buckets, order[0], [key])
     y = df.select(key, *order, F.col(seq).alias("_seq"), _pred(a).alias("_ia"), _pred(b).alias("_ib"))
     y = numbered(y, key, order, {"a": F.col("_ia")}, buckets=buckets)
     y = scan.running(y, [key], order, [scan.previous("_p", order, F.struct(

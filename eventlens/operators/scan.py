@@ -25,13 +25,15 @@ ordering, which Spark compares field by field, so the same four combiners
 serve all of them.
 
 When the input is small (fewer than ``rowsPerBucket`` rows) step 1 picks a
-single range and the plan is the plain keyed window.
+single range and the plan is the plain keyed window.  Otherwise only hot
+keys (more rows than one range holds; at most as many as there are ranges)
+take the two-level path; the other keys stay plain window partitions.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,11 +126,15 @@ class Ranges:
 
     Any sorted boundaries give correct scans; good ones give balanced cells.
     Plan them once per operator and pass them to every scan over the same
-    order column, so the sketch pass is not repeated.
+    order column, so the sketch pass is not repeated.  When planned for
+    ``keys``, ``hot`` lists the keys with more rows than one range holds;
+    only those are split, every other key stays a plain window partition.
     """
 
     column: str
     bounds: tuple = ()
+    keys: tuple = ()
+    hot: tuple | None = None      # keys whose rows exceed one range; None: split every key
 
     @property
     def n(self) -> int:
@@ -152,7 +158,16 @@ def _thin(values: list, n: int) -> tuple:
     return tuple(out)
 
 
-def plan_ranges(df: DataFrame, column: str, buckets: int | None = None) -> Ranges:
+def _hot_keys(df: DataFrame, keys: list[str], threshold: int, cap: int) -> tuple | None:
+    """Keys with more than ``threshold`` rows (at most ``cap`` of them, which
+    bounds what reaches the driver); None when there are more than ``cap``."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > threshold).select(*keys).limit(cap + 1).collect()
+    return None if len(hot) > cap else tuple(tuple(r) for r in hot)
+
+
+def plan_ranges(df: DataFrame, column: str, buckets: int | None = None,
+                keys: list[str] | None = None) -> Ranges:
     """Boundaries cutting ``column`` into about ``n`` ranges of equal row count.
 
     ``n`` is ``buckets`` when given, else ``eventlens.scan.buckets`` when set,
@@ -174,20 +189,24 @@ def plan_ranges(df: DataFrame, column: str, buckets: int | None = None) -> Range
         n = max(1, min(cap, math.ceil(rows / per)))
     if n <= 1:
         return Ranges(column)
+    hot = None
+    if keys:
+        rows = df.count() if rows is None else rows
+        hot = _hot_keys(df, list(keys), max(1, math.ceil(rows / n)), n)
     num = _numeric(F.col(column), df.schema[column].dataType)
     if num is not None:
         probs = [i / n for i in range(1, n)]
         qs = df.where(num.isNotNull()).agg(F.percentile_approx(num, probs, max(10_000, 4 * n)).alias("q")) \
             .first()["q"] or []
-        return Ranges(column, tuple(sorted(set(qs))))
+        return Ranges(column, tuple(sorted(set(qs))), tuple(keys or ()), hot)
     rows = df.count() if rows is None else rows
     frac = min(1.0, 32.0 * n / max(rows, 1))
     sample = [r["_q"] for r in (df.select(F.col(column).alias("_q")).where(F.col("_q").isNotNull())
                                 .sample(False, frac, seed=17).orderBy("_q").collect())]
-    return Ranges(column, _thin(sample, n))
+    return Ranges(column, _thin(sample, n), tuple(keys or ()), hot)
 
 
-def resolve_buckets(df: DataFrame, buckets, column: str | None = None):
+def resolve_buckets(df: DataFrame, buckets, column: str | None = None, keys: list[str] | None = None):
     """Plan order ranges once for an operator that chains several scans.
 
     With ``column`` it returns :class:`Ranges` for that order column, which
@@ -196,7 +215,7 @@ def resolve_buckets(df: DataFrame, buckets, column: str | None = None):
     if isinstance(buckets, Ranges):
         return buckets
     if column is not None:
-        return plan_ranges(df, column, buckets)
+        return plan_ranges(df, column, buckets, keys)
     if buckets is not None:
         return max(1, int(buckets))
     spark = df.sparkSession
@@ -280,11 +299,31 @@ def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
         ranges = buckets
     else:
         n = buckets.n if isinstance(buckets, Ranges) else buckets
-        ranges = plan_ranges(df, order[0], n)
-    if ranges.n <= 1:
-        w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.select("*", *[_window_agg(a, w).alias(a.name) for a in aggs])
-
+        ranges = plan_ranges(df, order[0], n, keys)
+    if ranges.n <= 1 or (keys and ranges.keys == tuple(keys) and ranges.hot == ()):
+        return _plain(df, keys, order, aggs)
+    if keys and ranges.keys == tuple(keys) and ranges.hot is not None:
+        # split the hot keys only; every other key is one plain window partition
+        spark = df.sparkSession
+        hot = spark.createDataFrame(list(ranges.hot), df.select(*keys).schema)
+        hk = [f"_hk{j}" for j in range(len(keys))]
+        hot = hot.select(*[F.col(k).alias(a) for k, a in zip(keys, hk)], F.lit(True).alias("_hot"))
+        cond = [df[k].eqNullSafe(hot[a]) for k, a in zip(keys, hk)]
+        flagged = df.join(F.broadcast(hot), cond, "left").drop(*hk)
+        cold = flagged.where(F.col("_hot").isNull()).drop("_hot")
+        warm = flagged.where(F.col("_hot").isNotNull()).drop("_hot")
+        return _plain(cold, keys, order, aggs).unionByName(
+            _split(warm, keys, order, aggs, replace(ranges, hot=None)))
+    return _split(df, keys, order, aggs, ranges)
+
+
+def _plain(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order) if keys else Window.orderBy(*order)
+    return df.select("*", *[_window_agg(a, w).alias(a.name) for a in aggs])
+
+
+def _split(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg], ranges: Ranges) -> DataFrame:
+    """The two-level scan over order ranges (see the module notes)."""
     # Null-safe key columns (value filled, plus an is-null flag) partition the
     # cell window and key the carry join alike, so the join reuses the
     # window's partitioning instead of shuffling the rows a second time.

@@ -75,7 +75,7 @@ def ttl_history(df: DataFrame, keys: list[str], arrival: list[str], clock: str,
     and otherwise grows by one.  Adds ``history_size`` and ``history_first``
     (``value`` of the oldest live entry).
     """
-    buckets = scan.resolve_buckets(df, buckets, arrival[0])
+    buckets = scan.resolve_buckets(df, buckets, arrival[0], keys)
     ttl_us = int(round(ttl_seconds * 1_000_000))
     step1 = scan.running(df, keys, arrival, [
         scan.count("_rn"), scan.previous("_prev", arrival, F.col(clock))], buckets=buckets)

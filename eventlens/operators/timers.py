@@ -50,7 +50,7 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], clock: str, value:
     before a reading's clock fires before that reading; every armed timer
     fires at the end of input.  Returns ``key, alert_at``.
     """
-    buckets = scan.resolve_buckets(df, buckets, order[0])
+    buckets = scan.resolve_buckets(df, buckets, order[0], [key])
     d_us = int(round(delay_seconds * 1e6))
     x = df.select(key, *order, F.col(clock).alias("_c"), F.col(value).alias("_v"))
     x = scan.running(x, [key], order, [scan.previous("_p", order, F.col("_v"))], buckets=buckets)

@@ -56,7 +56,7 @@ def sessions(df: DataFrame, keys: list[str], ts: str | Column, gap: str | Column
         .withColumn("_end", F.unix_micros(ts_col.cast("timestamp") + _as_interval(gap)))
     # one row per key and distinct start time: a unique scan order, pre-aggregated
     times = x.groupBy(*keys, "_st").agg(F.max("_end").alias("_e1"))
-    ranges = scan.plan_ranges(times, "_st", n)
+    ranges = scan.plan_ranges(times, "_st", n, keys)
     times = scan.running(times, keys, ["_st"], [scan.largest("_prev_end", F.col("_e1"), inclusive=False)],
                          buckets=ranges)
     times = times.withColumn("_start", F.col("_prev_end").isNull() | (F.col("_st") > F.col("_prev_end")))
