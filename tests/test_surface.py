@@ -79,3 +79,28 @@ def test_keyed_process_and_time_helpers(spark):
     stamped = spark.read.parquet(f"{folder}/t").select(ingestion_time(replayable=True).alias("s"))
     again = spark.read.parquet(f"{folder}/t").select(ingestion_time(replayable=True).alias("s"))
     assert sorted(stamped.collect()) == sorted(again.collect())
+
+
+def test_app_log_parsing_edges(spark):
+    from eventlens.sources.parsing import parse_app_logs
+    # made-up log lines: valid, number channel, truncated, null, array, nested extra field
+    lines = [('{"mid":"a","ch":"appstore"}',), ('{"mid":"b","ch":5}',), ('{"ch":"appstore"',), (None,),
+             ('[1]',), ('{"mid":7,"ch":" appstore","x":{"y":1}}',)]
+    out = parse_app_logs(spark.createDataFrame(lines, "line string"))
+    assert sorted((r.mid, r.ch) for r in out.collect()) == [("7", " appstore"), ("a", "appstore")]
+
+
+def test_closed_windows_on_empty_input(spark):
+    df = spark.createDataFrame([], "ts timestamp")
+    assert firing.closed_windows(df, [], "ts", "10 seconds", [F.count(F.lit(1)).alias("n")],
+                                 delay_seconds=3).count() == 0
+
+
+def test_split_sessions_with_null_keys(spark):
+    from eventlens.operators import windows
+    rows = [(None, at(0)), (None, at(3)), (None, at(20)), ("k", at(0)), ("k", at(30))] * 3
+    df = spark.createDataFrame(rows, "id string, ts timestamp")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    native = windows.sessions(df, ["id"], "ts", "5 seconds", aggs, buckets=1)
+    split = windows.sessions(df, ["id"], "ts", "5 seconds", aggs, buckets=3)
+    assert sorted(native.collect(), key=repr) == sorted(split.collect(), key=repr)
