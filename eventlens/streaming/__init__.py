@@ -1,0 +1 @@
+"""Streaming forms of the jobs (Structured Streaming)."""
