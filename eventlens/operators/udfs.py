@@ -121,16 +121,23 @@ class Accumulator:
 
 
 def accumulate_windows(df: DataFrame, keys: list[str], window_col: str, value_cols: list[str],
-                       agg: Accumulator, out_schema: str) -> DataFrame:
+                       agg: Accumulator, out_schema: str, max_partials: int = 100_000) -> DataFrame:
     """Aggregate each key and window with ``agg``: partial accumulators per
     task before the shuffle, merged per group after it.
 
-    Output rows are ``(*keys, window_start, *agg.result(acc))``.
+    Output rows are ``(*keys, window_start, *agg.result(acc))``.  A task holds
+    at most ``max_partials`` partial accumulators before it hands them on.
     """
     group = [*keys, window_col]
     src, _ = sequential._to_micros(df.select(*dict.fromkeys([*group, *value_cols])))
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in src.schema.fields if f.name in group)
 
+    def flush(accs: dict) -> pd.DataFrame:
+        ks = list(accs)
+        out = {c: [k[j] for k in ks] for j, c in enumerate(group)}
+        out["_state"] = [pickle.dumps(accs[k]) for k in ks]
+        return pd.DataFrame(out)
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, object] = {}
         for b in batches:
@@ -142,11 +149,12 @@ def accumulate_windows(df: DataFrame, keys: list[str], window_col: str, value_co
                 if a is None:
                     a = agg.create()
                 accs[k] = agg.add(a, tuple(vc[i] for vc in vcols))
+            if len(accs) >= max_partials:
+                # partial states merge later in any grouping, so flushing early is exact
+                yield flush(accs)
+                accs = {}
         if accs:
-            ks = list(accs)
-            out = {c: [k[j] for k in ks] for j, c in enumerate(group)}
-            out["_state"] = [pickle.dumps(accs[k]) for k in ks]
-            yield pd.DataFrame(out)
+            yield flush(accs)
 
     parts = src.mapInPandas(partial, f"{key_schema}, _state binary")
 

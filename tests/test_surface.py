@@ -104,3 +104,14 @@ def test_split_sessions_with_null_keys(spark):
     native = windows.sessions(df, ["id"], "ts", "5 seconds", aggs, buckets=1)
     split = windows.sessions(df, ["id"], "ts", "5 seconds", aggs, buckets=3)
     assert sorted(native.collect(), key=repr) == sorted(split.collect(), key=repr)
+
+
+def test_accumulator_flushes_partials(spark):
+    from eventlens.plans.routing import MeanTime
+    rows = [(f"k{i % 7}", 0, i) for i in range(200)]
+    df = spark.createDataFrame(rows, "id string, w long, time long")
+    schema = "id string, w long, n_rows bigint, mean_time double"
+    small = udfs.accumulate_windows(df, ["id"], "w", ["time"], MeanTime(), schema, max_partials=2)
+    whole = udfs.accumulate_windows(df, ["id"], "w", ["time"], MeanTime(), schema)
+    assert sorted(small.collect()) == sorted(whole.collect())
+    assert sum(r.n_rows for r in whole.collect()) == 200
