@@ -9,6 +9,7 @@ from ..functions.columns import ingestion_time
 from ..operators import lateness, windows
 from ..sources.parsing import sensor_readings
 from ..sources.tables import keyed_events, read_table
+from .joins import SENSOR_READINGS_CTE
 
 _ARRIVAL = ["clock", "seq"]
 
@@ -153,12 +154,7 @@ def sensor_window_min(spark: SparkSession, base: str, delay_seconds: int = 1,
         F.count(F.lit(1)).alias("n_rows"), F.min("temperature").alias("min_temperature")])
 
 
-def _sensor_cte() -> str:
-    from .joins import SENSOR_READINGS_CTE
-    return SENSOR_READINGS_CTE
-
-
-SENSOR_WINDOW_MIN_SQL = "WITH " + _sensor_cte() + """,
+SENSOR_WINDOW_MIN_SQL = "WITH " + SENSOR_READINGS_CTE + """,
 m AS (
   SELECT *, max(epoch_us(event_time)) OVER (ORDER BY received_at, partition_id, message_offset
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000000 AS wm

@@ -9,6 +9,7 @@ from ..operators import monitors, timers
 from ..sources.parsing import parse_device_readings, parse_order_events, sensor_readings
 from ..sources.sinks import write_labelled
 from ..sources.tables import keyed_events, read_table
+from .joins import SENSOR_READINGS_CTE
 
 # ------------------------------------------------------------------ orders
 
@@ -232,12 +233,7 @@ FROM keyed_events WHERE id = '7'
 """
 
 
-def _sensor_cte() -> str:
-    from .joins import SENSOR_READINGS_CTE
-    return SENSOR_READINGS_CTE
-
-
-PARSED_SENSOR_READINGS_SQL = "WITH " + _sensor_cte() + "\nSELECT * FROM sensor_readings\n"
+PARSED_SENSOR_READINGS_SQL = "WITH " + SENSOR_READINGS_CTE + "\nSELECT * FROM sensor_readings\n"
 
 
 # ------------------------------------------------------------------ health reports
@@ -264,7 +260,6 @@ def sensor_reading_gaps(spark: SparkSession, base: str, min_gap_seconds: float =
 
 
 def _gaps_sql() -> str:
-    from .joins import SENSOR_READINGS_CTE
     return "WITH " + SENSOR_READINGS_CTE + """,
 g AS (
   SELECT sensor_id, received_at,
