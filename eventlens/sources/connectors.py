@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +187,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     """Location of the latest committed version of an upsert table, if any."""
     try:
         log = spark.read.parquet(f"{path.rstrip('/')}/_versions")
-    except Exception:
+    except AnalysisException:   # nothing written yet
         return None
     row = log.orderBy(F.col("committed_at").desc(), F.col("location").desc()).first()
     return None if row is None else row["location"]
