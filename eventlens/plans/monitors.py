@@ -295,3 +295,32 @@ SELECT date_trunc('hour', created_at) AS hour, count(*) AS n_created,
        max(CASE WHEN outcome = 'paid' THEN (epoch_us(event_time) - epoch_us(created_at)) / 1e6 END) AS max_delay_seconds
 FROM r GROUP BY 1
 """
+
+
+def orders_paid_twice(spark: SparkSession, base: str) -> DataFrame:
+    """Orders with more than one distinct payment: how many, when, and how much.
+
+    Exact repeats count once; payments whose time does not parse are left
+    out.  A plain aggregation by order, so each task pre-aggregates before
+    the shuffle.  Returns ``order_id, n_payments, first_paid_at,
+    last_paid_at, total_paid``.
+    """
+    valid, _ = parse_order_events(read_table(spark, base, "order_events"))
+    paid = valid.where(F.col("status") == "2")
+    return paid.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_payments"), F.min("event_time").alias("first_paid_at"),
+        F.max("event_time").alias("last_paid_at"), F.sum("price").alias("total_paid")) \
+        .where(F.col("n_payments") > 1)
+
+
+ORDERS_PAID_TWICE_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM order_events),
+p AS (
+  SELECT order_id, price,
+         CASE WHEN regexp_full_match(order_create_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN TRY_CAST(strptime(order_create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) END AS t
+  FROM d WHERE status = '2'
+)
+SELECT order_id, count(*) AS n_payments, min(t) AS first_paid_at, max(t) AS last_paid_at, sum(price) AS total_paid
+FROM p WHERE t IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""

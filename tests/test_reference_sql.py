@@ -86,6 +86,7 @@ CASES = [
     (monitors.delayed_followup, monitors.DELAYED_FOLLOWUPS_SQL),
     (monitors.sensor_reading_gaps, monitors.SENSOR_SILENCES_SQL),
     (monitors.order_payment_latency, monitors.HOURLY_PAYMENT_LATENCY_SQL),
+    (monitors.orders_paid_twice, monitors.ORDERS_PAID_TWICE_SQL),
     (text.word_count_batch, text.WORD_COUNTS_SQL),
     (text.word_count_running, text.RUNNING_WORD_COUNTS_SQL),
     (text.word_count_upsert, text.LONG_A_WORD_COUNTS_SQL),
