@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import documents, map_batches, stage
-from .tokens import Encoder, tokenizer_path
+from .tokens import ByteLevelEncoder, tokenizer_path
 
 CAPACITY = 2048
 END_TOKEN = 0
@@ -121,7 +121,7 @@ class Packer:
         return solutions[0]
 
 
-def pieces(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, encoder: ByteLevelEncoder, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """Pieces of all documents: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit token ids.
@@ -208,9 +208,9 @@ def packed_ids(placed: DataFrame, cut: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; ``tokenizer`` is a byte-level ``tokenizers`` file."""
-    with open(tokenizer or tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
-        encoder = Encoder(file.read(), spaces=True)
+    """Tokenize and pack ``docs``; ``tokenizer`` is the rank file of a byte-level vocabulary."""
+    with open(tokenizer or tokenizer_path("byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = ByteLevelEncoder(file.read())
     return pack(pieces(docs, encoder))
 
 

@@ -1,22 +1,28 @@
 """Token ids of whole texts, with the tokenizer run once per distinct word.
 
-Neither kind of tokenizer here merges across the start of a white-space run
+Neither kind of vocabulary here merges across the start of a white-space run
 that follows a word, so a text's ids are the ids of its words, one after the
-other.  Each task remembers the ids of the words it has met, which makes long
-texts far cheaper than encoding them whole.
+other.  Each task remembers the ids of the first words it meets, which are
+mostly the frequent ones.  Ids are little-endian unsigned 32-bit integers, and
+the strings of special tokens are ordinary text.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import struct
+from collections.abc import Callable
 
-import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
+#: Words that a task remembers.
+REMEMBERED = 300_000
+#: How byte-level vocabularies split a text.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_RUN = re.compile(r"\s{3}")
-#: Words that a task remembers; the first it meets, which are mostly the frequent ones.
-REMEMBERED = 500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -24,58 +30,69 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes texts as little-endian unsigned 32-bit ids.
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    ``definition`` is the content of a ``tokenizers`` file, so that tasks need
-    no file of their own.  ``spaces`` tells whether white space has ids, as in
-    byte-level vocabularies.  The strings of special tokens are ordinary text.
-    """
 
-    def __init__(self, definition: str, spaces: bool):
-        self.definition, self.spaces = definition, spaces
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+class _Words(dict):
+    """Ids by word, worked out when a word is first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        data = _pack(self.encode(word))
+        if len(self) < REMEMBERED:
+            self[word] = data
+        return data
+
+
+class ByteLevelEncoder:
+    """Ids of a byte-level vocabulary, given as the content of a ``tiktoken`` rank file."""
+
+    def __init__(self, ranks: bytes):
+        self.ranks = ranks
+        self._words: _Words | None = None
+
+    def __reduce__(self):
+        return ByteLevelEncoder, (self.ranks,)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; null is empty."""
+        if self._words is None:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
+            whole = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            # A word stands for itself with the space before it, unless it starts with a line feed, or with a
+            # carriage return, which marks what has nothing before it.
+            self._words = _Words(lambda w: whole(w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w))
+        return [self._encode(text) if text else b"" for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if _LONG_RUN.search(text):  # such runs have ids of their own
+            return _pack(self._words.encode("\r" + text))
+        return b"".join(map(self._words.__getitem__, f"\r{text}".replace("\n", " \n").split(" ")))
+
+
+class WordEncoder:
+    """Ids of a vocabulary that drops case and white space, given as the content of a ``tokenizers`` file."""
+
+    def __init__(self, definition: str):
+        self.definition = definition
+        self._words: _Words | None = None
 
     def __reduce__(self):
-        return Encoder, (self.definition, self.spaces)
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.encode_special_tokens = True
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _words(self, text: str) -> list[str] | None:
-        """Words whose ids make up the text's, or None where a long run of white space has ids of its own.
-
-        A word stands for itself with the space before it, a word that starts
-        with a line feed or carriage return for what follows the return.
-        """
-        if not self.spaces:
-            return (text if "\u03a3" in text or "\u0130" in text else text.lower()).replace("\n", " ").split(" ")
-        return None if _LONG_RUN.search(text) else f"\r{text}".replace("\n", " \n").split(" ")
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of new words; a word with a stop or comma behind it is put together from its parts."""
-        parts = {word: (word[:-1], "\r" + word[-1]) for word in words if word[-1:] in (".", ",") and word[:-1].isalpha()}
-        plain = [*({x for pair in parts.values() for x in pair} | words).difference(parts, self._known)]
-        lead = " " if self.spaces else ""
-        found = dict(zip(plain, self._whole([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else lead + w for w in plain])))
-        for word, pair in parts.items():
-            found[word] = b"".join(found[x] if x in found else self._known[x] for x in pair)
-        return found
+        return WordEncoder, (self.definition,)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null is empty."""
-        split = [self._words(text) if text else [] for text in texts]
-        known = self._known
-        new = self._learn(set().union(*(s for s in split if s)).difference(known))
-        keep = len(known) < REMEMBERED
-        known.update(new)
-        ids = [self._whole([text])[0] if words is None else b"".join([known[w] for w in words])
-               for text, words in zip(texts, split)]
-        if not keep:
-            for word in new:
-                del known[word]
-        return ids
+        if self._words is None:
+            tokenizer = Tokenizer.from_str(self.definition)
+            tokenizer.encode_special_tokens = True
+            self._words = _Words(lambda w: tokenizer.encode(w, add_special_tokens=False).ids)
+        return [b"".join(map(self._words.__getitem__, self._split(text))) if text else b"" for text in texts]
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """Words in lower case; where that depends on the neighbouring letters it is left to the tokenizer."""
+        return (text if "Σ" in text or "İ" in text else text.lower()).replace("\n", " ").split(" ")
