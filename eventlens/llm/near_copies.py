@@ -1,17 +1,19 @@
 """Exact Jaccard join of word-shingle sets: a grouped prefix join.
 
 Two documents are linked when at least 75 % of the distinct shingles that
-either has are in both.  Such a pair must share one of the first shingles of
-its sets, its *prefix*, under any fixed order of all shingles.  The join
+either has are in both.  Under any fixed order of all shingles, such a pair
+must share some of the first shingles of its sets, their *prefixes*: at least
+as many as the prefixes are longer than the shortest useful ones, plus one.
+The join
 
 1. orders shingles by hash, with widely shared ones last, so that passages
    that many documents quote rarely reach a prefix (the order affects only
    speed, never the result);
 2. collapses documents with equal sets into classes, and classes with the
    same prefix and set size into groups;
-3. lists the groups of each prefix shingle and ties them to the smallest
-   group of the list, so that a list of any length gives as many rows, not
-   all pairs;
+3. lists the groups of each prefix shingle, leaves out those that share too
+   few shingles with any others, and ties the rest to the smallest group of
+   the list, so that a list of any length gives as many rows, not all pairs;
 4. expands groups to their classes and compares whole texts around each
    such centre.  Large centres are cut into blocks, and each pair of blocks
    is one bounded unit of work, so no group lands in one task;
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -73,9 +75,14 @@ def shared_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(top.toArrow().column(0).to_numpy().view(np.uint64))
 
 
+def least_shared(n: int) -> int:
+    """How many prefix shingles a set of ``n`` shares with every set similar enough of its size or more."""
+    return 1 + n // 16
+
+
 def prefix_length(n: int) -> int:
-    """How many first shingles of a set of ``n`` meet every set similar enough."""
-    return n - -(-PERCENT * n // 100) + 1
+    """How many first shingles of a set of ``n`` hold ``least_shared(n)`` of every set similar enough."""
+    return n - -(-PERCENT * n // 100) + least_shared(n)
 
 
 def signatures(docs: DataFrame, shared: np.ndarray) -> DataFrame:
@@ -120,16 +127,21 @@ def _centres(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """``centre, class_id``: the classes to compare around each centre; every similar pair shares one."""
     groups = signed.groupBy("n_shingles", "prefix_key").agg(F.min("doc_id").alias("group_id"),
                                                             F.any_value("prefix").alias("prefix"))
-    listed = groups.select("group_id", F.explode("prefix").alias("shingle"))
+    listed = groups.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
     lists = listed.groupBy("shingle").agg(F.min("group_id").alias("centre"), F.max("group_id").alias("last"))
-    near = listed.join(lists.where("centre < last").select("shingle", "centre"), "shingle").select("centre", "group_id").distinct()
+    found = (listed.join(lists.where("centre < last").select("shingle", "centre"), "shingle")
+             .groupBy("centre", "group_id", "n_shingles").agg(F.count("*").alias("shared")))
+    smallest = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    near = (found.withColumn("shared", F.sum("shared").over(Window.partitionBy("group_id")))
+            .where(F.col("shared") >= 1 + F.floor(smallest / 16)).select("centre", "group_id"))
     inner = classes.where("classes > 1").select(F.col("group_id").alias("centre"), "class_id")
     return near.join(classes.select("group_id", "class_id"), "group_id").select("centre", "class_id").unionByName(inner).distinct()
 
 
 def _blocks(centres: DataFrame) -> DataFrame:
     """Cut the classes round a centre into blocks and send each class to every pair of blocks that holds its own."""
-    sizes = centres.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = centres.groupBy("centre").agg(F.count("*").alias("size")).where("size > 1").select(
+        "centre", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     return (centres.join(sizes, "centre").withColumn("own", own)
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
