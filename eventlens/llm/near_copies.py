@@ -127,12 +127,13 @@ def _centres(signed: DataFrame, classes: DataFrame) -> DataFrame:
     """``centre, class_id``: the classes to compare around each centre; every similar pair shares one."""
     groups = signed.groupBy("n_shingles", "prefix_key").agg(F.min("doc_id").alias("group_id"),
                                                             F.any_value("prefix").alias("prefix"))
-    listed = groups.select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    listed = groups.select("group_id", F.explode("prefix").alias("shingle"))
     lists = listed.groupBy("shingle").agg(F.min("group_id").alias("centre"), F.max("group_id").alias("last"))
     found = (listed.join(lists.where("centre < last").select("shingle", "centre"), "shingle")
-             .groupBy("centre", "group_id", "n_shingles").agg(F.count("*").alias("shared")))
+             .groupBy("centre", "group_id").agg(F.count("*").alias("shared")))
+    sizes = classes.where("class_id = group_id").select("group_id", "n_shingles")
     smallest = F.ceil(F.col("n_shingles") * PERCENT / 100)
-    near = (found.withColumn("shared", F.sum("shared").over(Window.partitionBy("group_id")))
+    near = (found.join(sizes, "group_id").withColumn("shared", F.sum("shared").over(Window.partitionBy("group_id")))
             .where(F.col("shared") >= 1 + F.floor(smallest / 16)).select("centre", "group_id"))
     inner = classes.where("classes > 1").select(F.col("group_id").alias("centre"), "class_id")
     return near.join(classes.select("group_id", "class_id"), "group_id").select("centre", "class_id").unionByName(inner).distinct()
@@ -196,7 +197,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     classes = stage(_classes(usable), "classes")
     units = _blocks(stage(_centres(usable, classes), "centres"))
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    edges = (units.join(texts, units.class_id == texts.doc_id).select("centre", "block1", "block2", "doc_id", "text")
+    # A merge join at every size: the documents to compare grow with the table.
+    edges = (units.hint("merge").join(texts, units.class_id == texts.doc_id).select("centre", "block1", "block2", "doc_id", "text")
              .groupBy("centre", "block1", "block2").applyInArrow(_links, "a long, b long"))
     found = components(edges)
     labels = (classes.join(found, classes.class_id == found.vertex, "left")

@@ -37,12 +37,12 @@ def _pack(ids: list[int]) -> bytes:
 class _Words(dict):
     """Ids by word, worked out when a word is first asked for."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        data = _pack(self.encode(word))
+        data = self.encode(word)
         if len(self) < REMEMBERED:
             self[word] = data
         return data
@@ -65,12 +65,12 @@ class ByteLevelEncoder:
             whole = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
             # A word stands for itself with the space before it, unless it starts with a line feed, or with a
             # carriage return, which marks what has nothing before it.
-            self._words = _Words(lambda w: whole(w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w))
+            self._words = _Words(lambda w: _pack(whole(w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w)))
         return [self._encode(text) if text else b"" for text in texts]
 
     def _encode(self, text: str) -> bytes:
         if _LONG_RUN.search(text):  # such runs have ids of their own
-            return _pack(self._words.encode("\r" + text))
+            return self._words.encode("\r" + text)
         return b"".join(map(self._words.__getitem__, f"\r{text}".replace("\n", " \n").split(" ")))
 
 
@@ -89,7 +89,13 @@ class WordEncoder:
         if self._words is None:
             tokenizer = Tokenizer.from_str(self.definition)
             tokenizer.encode_special_tokens = True
-            self._words = _Words(lambda w: tokenizer.encode(w, add_special_tokens=False).ids)
+
+            def ids(word: str) -> bytes:
+                if word[-1:] in (".", ",") and word[:-1].isalpha():
+                    return self._words[word[:-1]] + self._words[word[-1]]
+                return _pack(tokenizer.encode(word, add_special_tokens=False).ids)
+
+            self._words = _Words(ids)
         return [b"".join(map(self._words.__getitem__, self._split(text))) if text else b"" for text in texts]
 
     @staticmethod
