@@ -113,8 +113,11 @@ class Restorer:
             paths[state] = (score, text)
 
     def restored(self, text: str) -> list[str]:
-        """Hidden words of every disguised stretch of ``text``."""
-        found = [self.decode(m[0]) for m in _SPACED.finditer(text)]
+        """Hidden words of every disguised stretch of ``text``.
+
+        The first of some single letters may be a word of its own, so they are also read without it.
+        """
+        found = [self.decode(part) for m in _SPACED.finditer(text) for part in (m[0], m[0][1:].lstrip(SEPARATORS))]
         end = 0
         for match in _DISGUISED.finditer(text):
             if match.start() < end:

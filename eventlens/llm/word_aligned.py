@@ -24,8 +24,8 @@ def _largest_from(ids: np.ndarray) -> dict[int, np.ndarray]:
     def over(n: int) -> np.ndarray:
         if n not in largest:
             half = over((n + 1) // 2)
-            out = half.copy()
-            np.maximum(half[: len(ids) - n // 2], half[n // 2 :], out=out[: len(ids) - n // 2])
+            out, rest = half.copy(), max(len(ids) - n // 2, 0)
+            np.maximum(half[:rest], half[n // 2 :], out=out[:rest])
             largest[n] = out
         return largest[n]
 
