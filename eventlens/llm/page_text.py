@@ -172,8 +172,8 @@ def blocks(page: Page, chosen: list[bool]) -> str:
     return "\n".join(lines)
 
 
-def train(pages: DataFrame, html_column: str = "html") -> BoostedTrees:
-    """Fit the trees to pages that mark their article."""
+def train(pages: DataFrame) -> BoostedTrees:
+    """Fit the trees to pages (``page_id, html``) that mark their article."""
     def learn(rows: pa.RecordBatch) -> pa.RecordBatch:
         values, labels = [], []
         for source in rows.column(0).to_pylist():
@@ -185,7 +185,8 @@ def train(pages: DataFrame, html_column: str = "html") -> BoostedTrees:
         return pa.RecordBatch.from_arrays([pa.array([[float(v) for v in row] for row in values], pa.list_(pa.float64())),
                                            pa.array(labels, pa.float64())], ["features", "label"])
 
-    sample = pages.where(F.col(html_column).isNotNull()).orderBy(F.xxhash64(html_column)).limit(SAMPLE_PAGES).select(html_column)
+    chosen = pages.where("page_id IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html")
     table = map_batches(sample, learn, "features array<double>, label double").toArrow()
     if not table.num_rows:
         return BoostedTrees()
