@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType, StringType
 
 from . import scan
 
@@ -46,6 +47,8 @@ def sessions(df: DataFrame, keys: list[str], ts: str | Column, gap: str | Column
     Returns ``keys, session_start, session_end`` followed by ``aggs``.
     """
     n = scan.resolve_buckets(df, buckets)
+    if not isinstance(gap, str):
+        gap = _calendar_interval(df, gap)
     if n <= 1:
         out = df.groupBy(*keys, F.session_window(ts, gap).alias("session")).agg(*aggs)
         return out.select(*keys, F.col("session.start").alias("session_start"),
@@ -70,17 +73,20 @@ def sessions(df: DataFrame, keys: list[str], ts: str | Column, gap: str | Column
                       *[c for c in out.columns if c not in (*keys, "_sid", "_s", "_e")])
 
 
-def _as_interval(gap: str | Column) -> Column:
-    """A gap given as interval text (``"5 seconds"``) or a column of ``"<n> seconds"`` text."""
-    if isinstance(gap, str):
-        return F.expr(f"INTERVAL {gap}")
-    return _text_interval(gap)
+def _calendar_interval(df: DataFrame, gap: Column) -> Column:
+    """A gap column of interval text or of day-time intervals as the interval type that session windows take."""
+    kind = df.select(gap.alias("gap")).schema["gap"].dataType
+    if isinstance(kind, StringType):
+        return gap.cast("interval")
+    if isinstance(kind, DayTimeIntervalType):
+        seconds = F.unix_micros(F.timestamp_micros(F.lit(0).cast("long")) + gap) / 1_000_000
+        return F.make_interval(secs=seconds.cast("decimal(18,6)"))
+    return gap
 
 
-def _text_interval(gap: Column) -> Column:
-    # "<n> seconds" text per row -> day-time interval
-    secs = F.regexp_extract(gap, r"^\s*([0-9.]+)\s*seconds?\s*$", 1).cast("decimal(18,6)")
-    return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+def _as_interval(gap: str | Column) -> Column:
+    """A gap given as interval text (``"5 seconds"``) or as an interval column."""
+    return F.expr(f"INTERVAL {gap}") if isinstance(gap, str) else gap
 
 
 def count_tumbling(df: DataFrame, keys: list[str], order: list[str], size: int,
@@ -109,7 +115,8 @@ def count_sliding(df: DataFrame, keys: list[str], order: list[str], size: int, s
     # firings f are multiples of slide with rn <= f <= rn + size - 1
     first = F.ceil(F.col("_rn") / slide) * slide
     last = F.floor((F.col("_rn") + size - 1) / slide) * slide
-    fired = numbered.withColumn("row_no", F.explode(F.sequence(first, last, F.lit(slide).cast("bigint"))))
+    # with a slide longer than the size some rows belong to no firing
+    fired = numbered.where(first <= last).withColumn("row_no", F.explode(F.sequence(first, last, F.lit(slide).cast("bigint"))))
     out = fired.groupBy(*keys, "row_no").agg(F.max("_rn").alias("_top"), *aggs)
     # the firing row itself must exist (a trailing partial slide never fires)
     return out.where(F.col("_top") == F.col("row_no")).drop("_top")

@@ -8,6 +8,7 @@ results or stability:
   text map to the same instants on every worker;
 * adaptive query execution stays on, including skew-join splitting, so hot
   keys in joins are split at run time;
+* JSON objects may repeat a field, of which the last counts;
 * streaming state lives in RocksDB, which ``transformWithStateInPandas``
   requires and which keeps large per-key state off the JVM heap.
 """
@@ -29,6 +30,7 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -63,11 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that value is always
-    used when present.  Only when it is unset (a laptop or a test) is a fresh
-    private folder created and recorded in the session, so later calls agree.
+    used when present.  Only when it is unset and all tasks run on this
+    machine (a laptop or a test) is a fresh private folder created and
+    recorded in the session, so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eventlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -112,10 +112,14 @@ def parse_app_logs(df: DataFrame, line: str = "line") -> DataFrame:
 
     Lines are parsed into Spark's VARIANT type with ``try_parse_json``, so
     null, malformed and truncated lines give null instead of failing, and the
-    JSON type of ``ch`` is checked exactly (a number is not a channel).
+    JSON type of ``ch`` is checked exactly (a number is not a channel).  Each
+    line is parsed as the first element of an array that a number ends, which
+    shows text behind the object.  Of repeated fields the last counts.
     Adds ``mid``, ``uid``, ``ch``, ``os``, ``vs`` (strings) and ``ts`` (long).
     """
-    v = F.try_parse_json(F.col(line))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(",0]")))
+    alone = (F.schema_of_variant(F.variant_get(listed, "$[1]", "variant")) == "BIGINT") & F.variant_get(listed, "$[2]", "variant").isNull()
+    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
     ch = F.variant_get(v, "$.ch", "variant")
     parsed = df.select("*", v.alias("_v"), ch.alias("_ch"))
     kept = parsed.where(F.col("_v").isNotNull()

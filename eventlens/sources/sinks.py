@@ -35,8 +35,8 @@ def write_valid_and_rejects(valid: DataFrame, rejects: DataFrame, path: str) ->
 def write_bucketed(df: DataFrame, path: str, bucket: str, n: int) -> str:
     """Write ``df`` split into ``n`` parts by the integer column ``bucket``.
 
-    The data is shuffled once on the bucket so each bucket value lands in one
-    task and one folder (``bucket=k``).
+    The data is shuffled once on the bucket.  Each bucket value has one folder
+    (``bucket=k``); adaptive execution writes a large one from several tasks.
     """
-    df.repartition(n, bucket).write.mode("overwrite").partitionBy(bucket).parquet(path)
+    df.hint("rebalance", n, bucket).write.mode("overwrite").partitionBy(bucket).parquet(path)
     return path
