@@ -92,11 +92,14 @@ def random_part(string: str, window: int, limit: float) -> tuple[int, int] | Non
 
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
-    """``entropy`` spans of ``text`` outside its known forms."""
-    found = []
+    """``entropy`` spans of ``text`` outside its known forms, which are given in order."""
+    found, passed, reach = [], 0, 0
     for match in _CANDIDATE.finditer(text):
         string, (start, end) = match[0], match.span()
-        if any(a < end and start < b for a, _, b in known) or any(p.fullmatch(string) for p in ALLOWED):
+        while passed < len(known) and known[passed][0] < end:
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if start < reach or any(p.fullmatch(string) for p in ALLOWED):
             continue
         kind = next(c for c in CLASSES if c.pattern.fullmatch(string))
         part = random_part(string, kind.window, kind.limit) if kind.limit < math.inf else None
