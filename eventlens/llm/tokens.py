@@ -2,8 +2,8 @@
 
 Neither kind of vocabulary here merges across the start of a white-space run
 that follows a word, so a text's ids are the ids of its words, one after the
-other.  Each task remembers the ids of the first words it meets, which are
-mostly the frequent ones.  Ids are little-endian unsigned 32-bit integers, and
+other.  The ids of the first words met, mostly the frequent ones, are
+remembered by each task, and for ``tokenizers`` files by each worker process.  Ids are little-endian unsigned 32-bit integers, and
 the strings of special tokens are ordinary text.
 """
 
@@ -14,11 +14,12 @@ import os
 import re
 import struct
 from collections.abc import Callable
+from functools import lru_cache
 
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words that a task remembers.
+#: Words remembered at once.
 REMEMBERED = 300_000
 #: How byte-level vocabularies split a text.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,29 +75,31 @@ class ByteLevelEncoder:
         return b"".join(map(self._words.__getitem__, f"\r{text}".replace("\n", " \n").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def _words_of(definition: str) -> _Words:
+    """The memory that all tasks of a worker process share for one ``tokenizers`` file."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+
+    def ids(word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            return words[word[:-1]] + words[word[-1]]
+        return _pack(tokenizer.encode(word, add_special_tokens=False).ids)
+
+    words = _Words(ids)
+    return words
+
+
 class WordEncoder:
     """Ids of a vocabulary that drops case and white space, given as the content of a ``tokenizers`` file."""
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._words: _Words | None = None
-
-    def __reduce__(self):
-        return WordEncoder, (self.definition,)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null is empty."""
-        if self._words is None:
-            tokenizer = Tokenizer.from_str(self.definition)
-            tokenizer.encode_special_tokens = True
-
-            def ids(word: str) -> bytes:
-                if word[-1:] in (".", ",") and word[:-1].isalpha():
-                    return self._words[word[:-1]] + self._words[word[-1]]
-                return _pack(tokenizer.encode(word, add_special_tokens=False).ids)
-
-            self._words = _Words(ids)
-        return [b"".join(map(self._words.__getitem__, self._split(text))) if text else b"" for text in texts]
+        words = _words_of(self.definition)
+        return [b"".join(map(words.__getitem__, self._split(text))) if text else b"" for text in texts]
 
     @staticmethod
     def _split(text: str) -> list[str]:
