@@ -84,6 +84,8 @@ def _words_of(definition: str) -> _Words:
     def ids(word: str) -> bytes:
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             return words[word[:-1]] + words[word[-1]]
+        if word.isascii() and word.isalpha() and word.islower():  # one piece, in its normal form
+            return _pack([token.id for token in tokenizer.model.tokenize(word)])
         return _pack(tokenizer.encode(word, add_special_tokens=False).ids)
 
     words = _Words(ids)
