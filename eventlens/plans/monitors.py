@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import monitors, timers
+from ..operators.windows import sessions
 from ..sources.parsing import parse_device_readings, parse_order_events, sensor_readings
 from ..sources.sinks import write_labelled
 from ..sources.tables import keyed_events, read_table
@@ -324,3 +327,45 @@ p AS (
 SELECT order_id, count(*) AS n_payments, min(t) AS first_paid_at, max(t) AS last_paid_at, sum(price) AS total_paid
 FROM p WHERE t IS NOT NULL GROUP BY order_id HAVING count(*) > 1
 """
+
+
+def sensor_session_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per sensor, sessions of readings no more than a minute apart, with their number and temperatures.
+
+    ``day`` is the UTC date on which the session starts.
+    """
+    readings, _ = sensor_readings(read_table(spark, base, "sensor_messages"))
+    found = sessions(readings, ["sensor_id"], "event_time", "60 seconds", aggs=[
+        F.count(F.lit(1)).alias("n_readings"), F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"), F.avg("temperature").alias("mean_temperature")])
+    return found.select(F.to_date("session_start").alias("day"), *found.columns)
+
+
+SENSOR_SESSIONS_SQL = "WITH " + SENSOR_READINGS_CTE + """,
+m AS (
+  SELECT *, max(event_time) OVER (PARTITION BY sensor_id ORDER BY event_time
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM sensor_readings
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_time > prev + INTERVAL 60 SECOND THEN 1 ELSE 0 END)
+            OVER (PARTITION BY sensor_id ORDER BY event_time) AS sid
+  FROM m
+)
+SELECT CAST(min(event_time) AS DATE) AS day, sensor_id, min(event_time) AS session_start,
+       max(event_time) + INTERVAL 60 SECOND AS session_end, count(*) AS n_readings,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS mean_temperature
+FROM s GROUP BY sensor_id, sid
+"""
+
+
+def alert_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The alerts of all monitors in one table: kind, subject and time, each once."""
+    found = {
+        "order_timeout": order_payment_timeout(spark, base).where("outcome = 'timeout'").select("order_id", "timeout_at"),
+        "overheat": device_overheat_alert(spark, base).select("sensor_mac", "last_time"),
+        "temperature_rise": sensor_rising_alert(spark, base).select("sensor_id", "alert_at"),
+        "ip_change": login_ip_change_pattern(spark, base).select("username", "later_at"),
+    }
+    feeds = [alerts.toDF("subject", "alert_at").select(F.lit(kind).alias("kind"), "subject", "alert_at")
+             for kind, alerts in found.items()]
+    return reduce(DataFrame.unionByName, feeds).distinct()

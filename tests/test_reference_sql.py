@@ -85,6 +85,7 @@ CASES = [
     (monitors.login_ip_change_state, monitors.IP_RUN_STATE_SQL),
     (monitors.delayed_followup, monitors.DELAYED_FOLLOWUPS_SQL),
     (monitors.sensor_reading_gaps, monitors.SENSOR_SILENCES_SQL),
+    (monitors.sensor_session_stats, monitors.SENSOR_SESSIONS_SQL),
     (monitors.order_payment_latency, monitors.HOURLY_PAYMENT_LATENCY_SQL),
     (monitors.orders_paid_twice, monitors.ORDERS_PAID_TWICE_SQL),
     (text.word_count_batch, text.WORD_COUNTS_SQL),
@@ -254,3 +255,14 @@ def test_sequential_jobs_across_tiny_batches(spark, small):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == want
+
+
+def test_alert_feed_holds_each_alert_once(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    expected = {("order_timeout", r.order_id, r.timeout_at)
+                for r in monitors.order_payment_timeout(spark, base).collect() if r.outcome == "timeout"}
+    expected |= {("overheat", r.sensor_mac, r.last_time) for r in monitors.device_overheat_alert(spark, base).collect()}
+    expected |= {("temperature_rise", r.sensor_id, r.alert_at) for r in monitors.sensor_rising_alert(spark, base).collect()}
+    expected |= {("ip_change", r.username, r.later_at) for r in monitors.login_ip_change_pattern(spark, base).collect()}
+    rows = [tuple(r) for r in monitors.alert_feed(spark, base).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
