@@ -23,6 +23,12 @@ from tokenizers import Tokenizer
 REMEMBERED = 300_000
 #: How byte-level vocabularies split a text.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Marks that may follow a word and are a piece of their own; an apostrophe can belong to letters behind it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: How vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_WRITTEN = [chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(256)]
 _LONG_RUN = re.compile(r"\s{3}")
 
 
@@ -82,10 +88,12 @@ def _words_of(definition: str) -> _Words:
     tokenizer.encode_special_tokens = True
 
     def ids(word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
-            return words[word[:-1]] + words[word[-1]]
-        if word.isascii() and word.isalpha() and word.islower():  # one piece, in its normal form
-            return _pack([token.id for token in tokenizer.model.tokenize(word)])
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem.isalpha():
+            return words[stem] + words[word[len(stem):]]
+        if word.isalpha() and word.islower() and max(word) < "\u0250":  # one piece, in its normal form
+            written = "".join([_WRITTEN[byte] for byte in word.encode()])
+            return _pack([token.id for token in tokenizer.model.tokenize(written)])
         return _pack(tokenizer.encode(word, add_special_tokens=False).ids)
 
     words = _Words(ids)

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -66,3 +67,17 @@ def test_crossover_keeps_every_piece_once():
 def test_pipeline_over_all_stages(spark, data_dir):
     placed = corpus_pipeline.run(spark, f"{data_dir}/sf0.001")
     assert 0 < placed.select("doc_id").distinct().count() < 200
+
+
+def test_word_ids_equal_those_of_the_whole_tokenizer():
+    path = tokenizer_path("word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    draw = random.Random(3)
+    # made-up words of letters, accents, combining marks, digits and punctuation
+    texts = ["".join(draw.choices("aehlst'sßéöÿªºıſńÅǅΣσж漢e\u0301\u00a0\u00ad79.,$$&-_|<> \n\t", k=draw.randint(1, 12))) for _ in range(20_000)]
+    texts += ["<|endoftext|>", "naïve$$$ l'été, it's", "a" * 5000, ""]
+    with open(path, encoding="utf-8") as file:
+        found = WordEncoder(file.read()).encode(texts)
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
