@@ -29,7 +29,8 @@ _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
 _WRITTEN = [chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(256)]
-_LONG_RUN = re.compile(r"\s{3}")
+#: White space that can have ids of its own: three characters in a row, or two at the end of a text.
+_LONG_RUN = re.compile(r"\s\s(?:\s|\Z)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,7 +77,7 @@ class ByteLevelEncoder:
         return [self._encode(text) if text else b"" for text in texts]
 
     def _encode(self, text: str) -> bytes:
-        if _LONG_RUN.search(text):  # such runs have ids of their own
+        if " \r" in text or _LONG_RUN.search(text):  # behind a space, a carriage return would pass for the mark
             return self._words.encode("\r" + text)
         return b"".join(map(self._words.__getitem__, f"\r{text}".replace("\n", " \n").split(" ")))
 

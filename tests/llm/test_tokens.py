@@ -10,7 +10,7 @@ from eventlens.llm import id_files, packing, word_aligned
 from eventlens.llm.tokens import ByteLevelEncoder, WordEncoder, tokenizer_path
 
 TEXTS = ["Plain words, and more.", " lead", "trail  ", "a   b", "a\n\n\n b", "a\t \tb", "x \n y\r\n z", "\r\rx.", "it's <|endoftext|> 12", "ΑΣ. İa",
-         "", None, "é ́x　 q", "!\x1c  x"]
+         "", None, "é ́x　 q", "!\x1c  x", "foo\n\n", "\n\n", "a \rb"]
 
 
 def expected(name):
