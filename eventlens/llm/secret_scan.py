@@ -11,8 +11,8 @@ Other secrets show as ``entropy`` spans.  A window slides over every long
 string of key characters; the counts of its characters are updated step by
 step, and where their Shannon entropy reaches the limit of the string's
 character class, the string is reported from the first such window to the end
-of the last.  Strings on the allow-list, and strings that touch a known form,
-are not.
+of the last.  Strings on the allow-list are not.  Where a string holds a known
+form, each part beside it counts as a string of its own.
 
 Positions are code points with an exclusive end.  A null text is empty and has
 no spans; repeated rows are reported each.
@@ -35,7 +35,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_LENGTH = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+_JOINERS = tuple("+/_=-")
 
 
 class CharacterClass(NamedTuple):
@@ -91,20 +93,33 @@ def random_part(string: str, window: int, limit: float) -> tuple[int, int] | Non
     return None if first is None else (first, last)
 
 
+def _random_part_of(string: str) -> tuple[int, int] | None:
+    """The random part of a string by the limit of its character class; None if it is on the allow-list."""
+    if any(p.fullmatch(string) for p in ALLOWED):
+        return None
+    kind = next(c for c in CLASSES if c.pattern.fullmatch(string))
+    return random_part(string, kind.window, kind.limit) if kind.limit < math.inf else None
+
+
 def random_spans(text: str, known: list[Span]) -> list[Span]:
     """``entropy`` spans of ``text`` outside its known forms, which are given in order."""
     found, passed, reach = [], 0, 0
     for match in _CANDIDATE.finditer(text):
-        string, (start, end) = match[0], match.span()
+        start, end = match.span()
+        parts = []
         while passed < len(known) and known[passed][0] < end:
+            parts.append((max(start, reach), known[passed][0]))
             reach = max(reach, known[passed][2])
             passed += 1
-        if start < reach or any(p.fullmatch(string) for p in ALLOWED):
-            continue
-        kind = next(c for c in CLASSES if c.pattern.fullmatch(string))
-        part = random_part(string, kind.window, kind.limit) if kind.limit < math.inf else None
-        if part:
-            found.append((start + part[0], 3, start + part[1]))
+        for a, b in [*parts, (max(start, reach), end)]:
+            # one mark may join the part to a known form
+            if a > start and text.startswith(_JOINERS, a):
+                a += 1
+            if b < end and text.endswith(_JOINERS, a, b):
+                b -= 1
+            part = _random_part_of(text[a:b]) if b - a >= LEAST_LENGTH else None
+            if part:
+                found.append((a + part[0], 3, a + part[1]))
     return found
 
 
