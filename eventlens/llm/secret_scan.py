@@ -11,7 +11,8 @@ Other secrets show as ``entropy`` spans.  A window slides over every long
 string of key characters; the counts of its characters are updated step by
 step, and where their Shannon entropy reaches the limit of the string's
 character class, the string is reported from the first such window to the end
-of the last.  Strings on the allow-list are not.  Where a string holds a known
+of the last.  Strings on the allow-list, and words joined by marks or capitals,
+are not.  Where a string holds a known
 form, each part beside it counts as a string of its own.
 
 Positions are code points with an exclusive end.  A null text is empty and has
@@ -38,6 +39,11 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_LENGTH = 20
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 _JOINERS = tuple("+/_=-")
+#: Letters and numbers joined by marks, and the words in them; a longer run of letters has to pass the entropy limit.
+_JOINED = re.compile(r"([A-Za-z]+|\d+)([-_/+=]+([A-Za-z]+|\d+))*[-_/+=]*")
+_WORD = re.compile(r"[A-Z]?(?<![a-z])[a-z]{3,18}(?![a-z])|(?<![A-Z])[A-Z]{4,19}(?![A-Z])")
+#: A joined string is made of words if they hold this share of its letters; in random ones they hold about half.
+WORD_SHARE = 0.8
 
 
 class CharacterClass(NamedTuple):
@@ -52,15 +58,14 @@ class CharacterClass(NamedTuple):
 CLASSES = (
     CharacterClass(re.compile(r"[0-9]+"), 20, math.inf),
     CharacterClass(re.compile(r"[0-9A-Fa-f]+"), 20, 3.0),
-    CharacterClass(re.compile(r"[A-Za-z]+"), 20, math.inf),
+    CharacterClass(re.compile(r"[A-Za-z]+"), 20, 3.6),
     CharacterClass(re.compile(r"[A-Za-z0-9]+"), 20, 3.6),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.7),
 )
-#: Random-looking strings that are no secrets: UUIDs, dated names, words joined by marks, and a repeated character.
+#: Random-looking strings that are no secrets: UUIDs, dated names, and a repeated character.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
     re.compile(r"\d{4}-\d{2}-\d{2}[A-Za-z0-9_-]*"),
-    re.compile(r"([A-Za-z]+|\d+)([-_/+=]+([A-Za-z]+|\d+))*[-_/+=]*"),
     re.compile(r"(.)\1+"),
 )
 
@@ -93,9 +98,16 @@ def random_part(string: str, window: int, limit: float) -> tuple[int, int] | Non
     return None if first is None else (first, last)
 
 
+def _made_of_words(string: str) -> bool:
+    """Whether ``string`` is ordinary words and numbers, as in a path or a name in code."""
+    if not _JOINED.fullmatch(string):
+        return False
+    return sum(len(m[0]) for m in _WORD.finditer(string)) >= WORD_SHARE * sum(map(str.isalpha, string))
+
+
 def _random_part_of(string: str) -> tuple[int, int] | None:
-    """The random part of a string by the limit of its character class; None if it is on the allow-list."""
-    if any(p.fullmatch(string) for p in ALLOWED):
+    """The random part of a string by the limit of its character class; None if it is allowed or made of words."""
+    if any(p.fullmatch(string) for p in ALLOWED) or _made_of_words(string):
         return None
     kind = next(c for c in CLASSES if c.pattern.fullmatch(string))
     return random_part(string, kind.window, kind.limit) if kind.limit < math.inf else None
