@@ -17,7 +17,8 @@ Null and empty texts have no hits and get the model's base chance.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,7 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 SEPARATORS = " .-_*"
 #: Log-chances of the channel: a look-alike, a separator, a letter typed once more.
 COST = {"lookalike": -0.5, "separator": -0.1, "repeat": -2.5}
-#: Decoded words remembered by a task before it starts anew.
+#: Words remembered by a task: the first ones met, mostly the frequent ones; of spaced letters the last ones.
 REMEMBERED = 100_000
 #: Lexicon entries need this share of the toxic sample, this log-ratio, and this share of toxic documents among
 #: those that hold them; at most LEXICON entries are kept.
@@ -51,8 +52,10 @@ _SYMBOLS[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _SYMBOLS[128:] = 27
 _N = 28
 _NOT_LETTER = _SYMBOLS == 0
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ .\-_*]+(?:[^\W_]|[@$!|+])){3,}(?!\S)")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+*.\-_]{1,3}[^\W\d_]|([^\W\d_])\1\1|(?<!\S)[0-9@$!|+][^\W\d_]{2}")
+_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:[ .\-_*]+(?:[^\W_]|[@$!|+])){2,}(?!\S)")
+#: A letter beside a look-alike, separators between letters, or a letter typed again.
+_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+]|[0-9@$!|+][^\W\d_]|[^\W\d_][*.\-_]{1,3}[^\W\d_]|([^\W\d_])\1", re.I)
+_TWICE = re.compile(r"([0-9@$!|+])\1")
 
 
 def letter_triples(docs: DataFrame) -> np.ndarray:
@@ -74,12 +77,27 @@ def letter_triples(docs: DataFrame) -> np.ndarray:
     return np.log(total / total.sum(axis=2, keepdims=True))
 
 
+class _Readings(dict):
+    """Hidden words by written word, worked out when a word is first met."""
+
+    def __init__(self, read: Callable[[str], tuple[str, ...]]):
+        super().__init__()
+        self.read = read
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        found = self.read(word)
+        if len(self) < REMEMBERED:
+            self[word] = found
+        return found
+
+
 class Restorer:
     """Finds disguised words and decodes them under a table of letter triples."""
 
     def __init__(self, chances: np.ndarray):
         self.chances = chances.tolist()
         self.known: dict[str, str] = {}
+        self.readings = _Readings(self._read)
 
     def decode(self, word: str) -> str:
         """The likeliest hidden word."""
@@ -89,14 +107,14 @@ class Restorer:
             self.known[word] = self._search(word)
         return self.known[word]
 
-    def _search(self, word: str) -> str:
+    def _search(self, word: str, drawn_out: bool = True) -> str:
         paths = {(0, 0): (0.0, "")}
         before = ""
         for char in word.lower():
             readings = LOOKALIKES.get(char, char if char.isalpha() else "")
             price = COST["lookalike"] if char in LOOKALIKES else 0.0
             following: dict[tuple[int, int], tuple[float, str]] = {}
-            skip = COST["separator"] if char in SEPARATORS or not readings else COST["repeat"] if char == before else None
+            skip = COST["separator"] if char in SEPARATORS or not readings else COST["repeat"] if drawn_out and char == before else None
             for (a, b), (score, text) in paths.items():
                 if skip is not None:
                     self._offer(following, (a, b), score + skip, text)
@@ -112,19 +130,30 @@ class Restorer:
         if state not in paths or score > paths[state][0]:
             paths[state] = (score, text)
 
+    def _read(self, written: str) -> tuple[str, ...]:
+        """Hidden words of one written word, if it is disguised.
+
+        Exclamation marks at its end may be letters or not, and a look-alike typed twice may stand for one letter or two.
+        """
+        if not _DISGUISED.search(written):
+            return ()
+        word = written.strip(".,;:?\"'()")
+        found: dict[str, None] = {}
+        for part in dict.fromkeys((word, word.rstrip("!"))):
+            if _DISGUISED.search(part):
+                found[self._search(part)] = None
+                if _TWICE.search(part):
+                    found[self._search(part, drawn_out=False)] = None
+        found.pop(word.lower(), None)
+        return tuple(found)
+
     def restored(self, text: str) -> list[str]:
         """Hidden words of every disguised stretch of ``text``.
 
         The first of some single letters may be a word of its own, so they are also read without it.
         """
         found = [self.decode(part) for m in _SPACED.finditer(text) for part in (m[0], m[0][1:].lstrip(SEPARATORS))]
-        end = 0
-        for match in _DISGUISED.finditer(text):
-            if match.start() < end:
-                continue
-            start = max(text.rfind(" ", 0, match.start()), text.rfind("\n", 0, match.start())) + 1
-            end = min((x for x in (text.find(" ", match.end()), text.find("\n", match.end())) if x >= 0), default=len(text))
-            found.append(self.decode(text[start:end].strip(".,;:?\"'()")))
+        found += chain.from_iterable(map(self.readings.__getitem__, text.split()))
         return found
 
 
