@@ -185,7 +185,8 @@ def train(pages: DataFrame) -> BoostedTrees:
         return pa.RecordBatch.from_arrays([pa.array([[float(v) for v in row] for row in values], pa.list_(pa.float64())),
                                            pa.array(labels, pa.float64())], ["features", "label"])
 
-    chosen = pages.where("page_id IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
+    marks = F.col("html").rlike(r"(?i)<(article|main)[\s/>]")
+    chosen = pages.where(F.col("page_id").isNotNull() & marks).select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_PAGES)
     sample = pages.join(F.broadcast(chosen), "page_id", "left_semi").select("html")
     table = map_batches(sample, learn, "features array<double>, label double").toArrow()
     if not table.num_rows:
