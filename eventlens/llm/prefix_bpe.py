@@ -16,8 +16,8 @@ and columns other than ``doc_id`` and ``text`` are left out.
 
 from __future__ import annotations
 
-import base64
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -28,9 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .staging import documents, map_batches
-from .tokens import BYTE_LEVEL_WORDS, REMEMBERED, tokenizer_path
+from .tokens import BYTE_LEVEL_WORDS, REMEMBERED, ByteLevelEncoder, read_ranks, tokenizer_path
 
 START = -1
+SPACE = r"\s"
+NO_MERGE = 1 << 32
 #: Pairs of tokens whose fit is remembered at once.
 REMEMBERED_PAIRS = 2_000_000
 
@@ -50,41 +52,55 @@ def _ranges(unicode_class: str) -> str:
 @lru_cache(maxsize=4)
 def split_pattern(pattern: str = BYTE_LEVEL_WORDS) -> str:
     """The same split pattern for ``re``, with its Unicode classes spelt out."""
-    space = _ranges(r"\s")
-    pattern = pattern.replace(r"[^\s\p{L}\p{N}]", "[^" + space + _ranges(r"\p{L}") + _ranges(r"\p{N}") + "]")
-    for name, ranges in ((r"\p{L}", _ranges(r"\p{L}")), (r"\p{N}", _ranges(r"\p{N}")), (r"\s", space)):
-        pattern = pattern.replace(name, f"[{ranges}]")
-    return pattern.replace(r"\S", f"[^{space}]")
+    ranges = {name: _ranges(name) for name in (r"\p{L}", r"\p{N}", SPACE)}
+    pattern = pattern.replace(r"[^\s\p{L}\p{N}]", f"[^{''.join(ranges.values())}]").replace(r"\S", f"[^{ranges[SPACE]}]")
+    for name, own in ranges.items():
+        pattern = pattern.replace(name, f"[{own}]")
+    return pattern
 
 
-class PrefixEncoder:
+class PrefixEncoder(ByteLevelEncoder):
     """Encodes and decodes with the content of a rank file; ``pattern`` comes from ``split_pattern``."""
 
     def __init__(self, ranks: bytes, pattern: str):
-        self.source = ranks, pattern
+        super().__init__(ranks)
+        self.pattern = pattern
         self.split = re.compile(pattern)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
+        self.ids = read_ranks(ranks)
+        self.tokens = {token: data for data, token in self.ids.items()}
+        self.longest = max(map(len, self.ids))
+        self._pieces: dict[str, list[int]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._merges: dict[int, tuple[list[tuple[int, bytes, bytes]], bool]] = {}
         self._endings = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self._endings.add_word(token.decode("latin-1"), (len(token), rank))
+        for data, token in self.ids.items():
+            self._endings.add_word(data.decode("latin-1"), (len(data), token))
         self._endings.make_automaton()
 
     def __reduce__(self):
-        return _shared_encoder, self.source
-
-    def _merged(self, data: bytes) -> list[int]:
-        """Ids after merging the pair of lowest rank until none is left; only used on one or two tokens."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 32), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 32:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[part] for part in parts]
+        return _shared_encoder, (self.ranks, self.pattern)
+
+    def _whole_encoder(self) -> Callable[[str], list[int]]:
+        return self.encode_pieces
+
+    def merges(self, token: int) -> tuple[list[tuple[int, bytes, bytes]], bool]:
+        """How merging builds a token from its bytes, and whether it gets there.
+
+        Each step has the rank of the next merge, then the first and the last
+        part before it.  Merging takes the lowest rank first, then the
+        leftmost pair.
+        """
+        if token not in self._merges:
+            data, steps = self.tokens[token], []
+            parts = [data[i : i + 1] for i in range(len(data))]
+            while True:
+                rank, at = min(((self.ids.get(a + b, NO_MERGE), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))), default=(NO_MERGE, 0))
+                steps.append((rank, parts[0], parts[-1]))
+                if rank == NO_MERGE:
+                    break
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            self._merges[token] = steps, len(parts) == 1
+        return self._merges[token]
 
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before``, or stand first behind ``START``."""
@@ -92,44 +108,67 @@ class PrefixEncoder:
         if known is None:
             if len(self._fits) >= REMEMBERED_PAIRS:
                 self._fits.clear()
-            both = [token] if before == START else [before, token]
-            known = self._fits[before, token] = self._merged(b"".join(self.tokens[t] for t in both)) == both
+            known = self._fits[before, token] = self._stay_apart(before, token)
         return known
 
+    def _stay_apart(self, before: int, token: int) -> bool:
+        """Whether both tokens get built side by side without a merge across their border."""
+        right, built = self.merges(token)
+        if before == START or not built:
+            return built
+        left, built = self.merges(before)
+        i = j = 0
+        while built:
+            (next_left, _, end), (next_right, begin, _) = left[i], right[j]
+            across = self.ids.get(end + begin, NO_MERGE)
+            if across < next_left and across <= next_right:
+                return False
+            if next_left == next_right == NO_MERGE:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
+        return False
+
     def last_tokens(self, data: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of ``data``, the empty one first; ``known`` holds those of a shorter prefix."""
         last = list(known or [START])
         done = len(last) - 1
         last += [START] * (len(data) - done)
         seen = max(0, done - self.longest)
+        known_fits = self._fits
         for end, (length, token) in self._endings.iter(data[seen:].decode("latin-1")):
             end += seen + 1
-            if end > done and last[end] == START and self.fits(last[end - length], token):
-                last[end] = token
+            if last[end] == START and end > done:
+                pair = last[end - length], token
+                if known_fits[pair] if pair in known_fits else self.fits(*pair):
+                    last[end] = token
         return last
 
     def walk_back(self, data: bytes, last: list[int]) -> list[int]:
         """Ids of one piece from its last tokens; a piece that is a token has that id."""
-        if data in self.ranks:
-            return [self.ranks[data]]
+        if data in self.ids:
+            return [self.ids[data]]
         ids, end = [], len(data)
         while end:
             ids.append(last[end])
             end -= len(self.tokens[last[end]])
         return ids[::-1]
 
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = np.array(self.walk_back(data, [] if data in self.ranks else self.last_tokens(data)), "<u4").tobytes()
-        if len(self._pieces) < REMEMBERED:
-            self._pieces[piece] = ids
+    def encode_pieces(self, text: str) -> list[int]:
+        """Ids of a text, piece by piece as the pattern splits it."""
+        ids: list[int] = []
+        for piece in self.split.findall(text):
+            own = self._pieces.get(piece)
+            if own is None:
+                data = piece.encode()
+                own = self.walk_back(data, [] if data in self.ids else self.last_tokens(data))
+                if len(self._pieces) < REMEMBERED:
+                    self._pieces[piece] = own
+            ids += own
         return ids
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        known = self._pieces.get
-        return b"".join([known(piece) or self._piece(piece) for piece in self.split.findall(text or "")])
-
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -193,7 +232,7 @@ class EditedText:
 def encode_texts(docs: DataFrame, encoder: PrefixEncoder) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs``; ids are 32-bit integers, packed as binary."""
     def run(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [encoder.encode(text) for text in rows.column("text").to_pylist()]
+        ids = encoder.encode(rows.column("text").to_pylist())
         return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary")
 

@@ -16,7 +16,9 @@ import struct
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Words remembered at once.
@@ -38,6 +40,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_ranks(data: bytes) -> dict[bytes, int]:
+    """Tokens with their ids, from the content of a ``tiktoken`` rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -69,13 +76,16 @@ class ByteLevelEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null is empty."""
         if self._words is None:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-            whole = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            whole = self._whole_encoder()
             # A word stands for itself with the space before it, unless it starts with a line feed, or with a
             # carriage return, which marks what has nothing before it.
             self._words = _Words(lambda w: _pack(whole(w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w)))
         return [self._encode(text) if text else b"" for text in texts]
 
+    def _whole_encoder(self) -> Callable[[str], list[int]]:
+        """What encodes a text without cutting it at white space."""
+        return tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=read_ranks(self.ranks), special_tokens={}).encode_ordinary
+
     def _encode(self, text: str) -> bytes:
         if " \r" in text or _LONG_RUN.search(text):  # behind a space, a carriage return would pass for the mark
             return self._words.encode("\r" + text)
@@ -116,3 +126,48 @@ class WordEncoder:
     def _split(text: str) -> list[str]:
         """Words in lower case; where that depends on the neighbouring letters it is left to the tokenizer."""
         return (text if "Σ" in text or "İ" in text else text.lower()).replace("\n", " ").split(" ")
+
+
+#: A word with the white space before it, where no letter or mark stands behind white space that a cut could part from it.
+_SPACED_WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
+#: Stands for a word that the vocabulary doesn't give back byte for byte.
+_CHANGED = b"\xff\xff\xff\xff"
+
+
+class PieceEncoder:
+    """Ids of a ``sentencepiece`` model with byte fallback, given as the content of its file.
+
+    The library puts a space before each text.  No piece has a space behind
+    another character, so words are encoded one by one.
+    """
+
+    def __init__(self, model: bytes):
+        self.model = model
+        self._pieces = SentencePieceProcessor(model_proto=model)
+        self.tokens = [self._bytes(i) for i in range(self._pieces.get_piece_size())]
+        self.lengths = np.array([*map(len, self.tokens)])
+        self._words = _Words(self._word)
+
+    def __reduce__(self):
+        return PieceEncoder, (self.model,)
+
+    def _bytes(self, token: int) -> bytes:
+        piece = self._pieces.id_to_piece(token)
+        return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(token) else piece.replace("\u2581", " ").encode()
+
+    def _word(self, word: str) -> bytes:
+        ids = self._pieces.encode("x" + word)[1:]  # with a letter before it, white space keeps its own pieces
+        return _pack(ids) if b"".join([self.tokens[i] for i in ids]) == word.encode() else _CHANGED
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; none where the text is null or empty, or where the ids stand for other bytes."""
+        found = [b"".join(map(self._words.__getitem__, _SPACED_WORD.findall(" " + text))) if text else b"" for text in texts]
+        return [b"" if _CHANGED in ids else ids for ids in found]
+
+
+def token_lengths(ranks: bytes) -> np.ndarray:
+    """Number of bytes of each token of a rank file, by id."""
+    tokens = read_ranks(ranks)
+    lengths = np.zeros(max(tokens.values()) + 1, np.int64)
+    lengths[[*tokens.values()]] = [*map(len, tokens)]
+    return lengths

@@ -19,12 +19,12 @@ def encoder():
 
 @pytest.fixture(scope="module")
 def expected(encoder):
-    whole = tiktoken.Encoding("whole", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=encoder.ranks, special_tokens={})
+    whole = tiktoken.Encoding("whole", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=encoder.ids, special_tokens={})
     return whole.encode_ordinary
 
 
 def ids(encoder, text):
-    return np.frombuffer(encoder.encode(text), "<u4").tolist()
+    return np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
 
 
 def test_ids_equal_those_of_the_tokenizer_library(encoder, expected):
@@ -34,7 +34,7 @@ def test_ids_equal_those_of_the_tokenizer_library(encoder, expected):
     made_up += ["".join(chr(draw.choice([draw.randrange(0x3000), draw.randrange(0xE000, 0x20000)])) for _ in range(40)) for _ in range(500)]
     for text in [*TEXTS, *made_up]:
         assert ids(encoder, text) == expected(text or ""), repr(text)
-        assert encoder.decode(encoder.encode(text)) == (text or "").encode()
+        assert encoder.decode(encoder.encode([text])[0]) == (text or "").encode()
 
 
 def test_a_long_word_grows_token_by_token(encoder, expected):
