@@ -27,14 +27,13 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 # ---------------------------------------------------------------- sensor messages
 
-def parse_sensor_lines(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
-    """Parse ``id, epoch_seconds, temperature`` lines.
+def read_sensor_lines(df: DataFrame, value: str = "value") -> DataFrame:
+    """Split ``id, epoch_seconds, temperature`` lines into ``sensor_id``, ``event_time`` and ``temperature``.
 
     Fields are split on commas and trimmed; further fields are ignored.  A
     line is valid when it has at least three fields, the first is not empty,
-    the second is an integer and the third a decimal number.  Valid rows gain
-    ``sensor_id``, ``event_time`` and ``temperature``; rejects keep every
-    input column plus ``reason``.
+    the second is an integer and the third a decimal number; otherwise
+    ``reason`` tells what is wrong.
     """
     f = F.transform(F.split(F.col(value), ",", -1), lambda x: F.trim(x))
     f0, f1, f2 = F.get(f, 0), F.get(f, 1), F.get(f, 2)
@@ -47,12 +46,14 @@ def parse_sensor_lines(df: DataFrame, value: str = "value") -> tuple[DataFrame,
         (secs.isNotNull(), "time is not an integer"),
         (temp.isNotNull(), "temperature is not a number"),
     ])
-    parsed = df.select("*", f0.alias("sensor_id"), F.timestamp_seconds(secs).alias("event_time"),
-                       temp.alias("temperature"), reason.alias("_reason"))
-    valid = parsed.where(F.col("_reason").isNull()).drop("_reason")
-    rejects = parsed.where(F.col("_reason").isNotNull()) \
-        .select(*df.columns, F.col("_reason").alias("reason"))
-    return valid, rejects
+    return df.select("*", f0.alias("sensor_id"), F.timestamp_seconds(secs).alias("event_time"),
+                     temp.alias("temperature"), reason.alias("reason"))
+
+
+def parse_sensor_lines(df: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Valid lines with their fields, and rejected ones with every input column plus ``reason``."""
+    parsed = read_sensor_lines(df, value)
+    return parsed.where(F.col("reason").isNull()).drop("reason"), parsed.where(F.col("reason").isNotNull()).select(*df.columns, "reason")
 
 
 def sensor_readings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
