@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from . import scan, sequential
+from . import lateness, scan, sequential
 
 
 def every_n(df: DataFrame, keys: list[str], arrival: list[str], n: int, aggs: list[scan.Agg],
@@ -238,3 +238,31 @@ def closed_windows(df: DataFrame, keys: list[str], ts: str, size: str, aggs: lis
     if as_of is not None:
         return out.where(F.col("window_end") <= F.lit(as_of).cast("timestamp"))
     return out
+
+
+def windows_closed_by_rows(df: DataFrame, keys: list[str], arrival: list[str], event_us: Column, size_seconds: int,
+                           clock: str, rank: list[Column], payload: list[str], buckets: int | None = None) -> DataFrame:
+    """Tumbling event-time windows, each fired once by the first row of any key at or after its end.
+
+    Rows that arrive after their window has fired are dropped; windows that
+    no row closes give nothing.  Only rows that set a new highest time can
+    close a window, so the closing row of every window end is looked up among
+    those, by one scan over record times and window ends together.
+
+    Returns ``keys, window_start, window_end, n_rows``, the ``payload`` of the
+    row ranked highest, and ``fired_at``, the closing row's ``clock``.
+    """
+    size_us = size_seconds * 1_000_000
+    buckets = scan.resolve_buckets(df, buckets, arrival[0])
+    rows = lateness.max_prior(df.withColumn("_t", event_us), arrival, F.col("_t"), name="_top", buckets=buckets) \
+        .withColumn("_end", F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us)) + size_us)
+    kept = rows.where(F.col("_top").isNull() | (F.col("_top") < F.col("_end"))).groupBy(*keys, "_end") \
+        .agg(F.count("*").alias("n_rows"), F.max_by(F.struct(*payload), F.struct(*rank)).alias("_latest"))
+    records = rows.where(F.col("_top").isNull() | (F.col("_t") > F.col("_top"))).select(
+        (-F.col("_t")).alias("_late_first"), F.lit(0).alias("_kind"), F.col(clock).alias("_clock"))
+    ends = kept.select((-F.col("_end")).alias("_late_first"), F.lit(1).alias("_kind"), F.lit(None).cast("timestamp").alias("_clock")).distinct()
+    fired = scan.running(records.unionByName(ends), [], ["_late_first", "_kind"], [scan.smallest("fired_at", F.col("_clock"))]) \
+        .where("_kind = 1 AND fired_at IS NOT NULL").select((-F.col("_late_first")).alias("_end"), "fired_at")
+    return kept.join(fired, "_end").select(*keys, F.timestamp_micros(F.col("_end") - size_us).alias("window_start"),
+                                           F.timestamp_micros("_end").alias("window_end"), "n_rows",
+                                           *[F.col(f"_latest.{c}").alias(c) for c in payload], "fired_at")

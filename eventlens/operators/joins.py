@@ -78,36 +78,24 @@ def enrich_latest(facts: DataFrame, fact_key: str, log: DataFrame, log_key: str,
 
 
 def asof_enrich(facts: DataFrame, fact_key: str, fact_order: list[Column], log: DataFrame, log_key: str,
-                log_order: list[Column], value: Column, name: str, max_rows: int | None = None,
-                buckets: int | None = None) -> DataFrame:
+                log_order: list[Column], value: Column, name: str, buckets: int | None = None) -> DataFrame:
     """Give each fact the ``value`` of the latest log row strictly before it.
 
     ``fact_order`` and ``log_order`` are comparable tuples (for example
-    ``(clock, priority, seq)``) that interleave both sides in one arrival
-    order.  Later log rows never revise earlier facts.  A fact whose key is
-    null or has no earlier log row gets null.
+    ``(clock, priority, seq)``) that merge both sides into one arrival order
+    per key, in which one scan carries the latest log row along.  The cost
+    doesn't depend on how many log rows a key has.  Later log rows never
+    revise earlier facts.  A fact whose key is null or has no earlier log row
+    gets null.
     """
-    spark = facts.sparkSession
-    limit = max_rows if max_rows is not None else int(
-        spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
-    if log.limit(limit + 1).count() <= limit:
-        hist = log.groupBy(F.col(log_key).alias("_dk")).agg(
-            F.sort_array(F.collect_list(F.struct(F.struct(*log_order).alias("k"), value.alias("v")))).alias("_h"))
-        f = facts.withColumn("_fo", F.struct(*fact_order))
-        j = f.join(F.broadcast(hist), f[fact_key] == hist["_dk"], "left")
-        before = F.filter(F.col("_h"), lambda e: e["k"] < F.col("_fo"))
-        return j.select(*[f[c] for c in facts.columns],
-                        F.try_element_at(before, F.lit(-1))["v"].alias(name))
-    # Large change log: one arrival order over both sides, scanned per key.
     if len(fact_order) != len(log_order):
         raise ValueError("fact_order and log_order must have the same arity")
     oc = [f"_o{i}" for i in range(len(fact_order))]
-    tagged_f = facts.select("*", F.lit(1).alias("_side"), *[c.alias(n) for c, n in zip(fact_order, oc)],
-                            F.col(fact_key).alias("_key"))
-    tagged_l = log.select(F.lit(0).alias("_side"), *[c.alias(n) for c, n in zip(log_order, oc)],
-                          F.col(log_key).alias("_key"), value.alias("_val"))
-    u = tagged_f.unionByName(tagged_l, allowMissingColumns=True)
-    last_log = F.when(F.col("_side") == 0, F.struct(F.struct(*oc).alias("k"), F.col("_val").alias("v")))
-    run = scan.running(u, ["_key"], oc, [scan.Agg("_last", "max", last_log)], buckets=buckets)
-    out = run.where(F.col("_side") == 1)
-    return out.select(*facts.columns, F.when(F.col("_key").isNotNull(), F.col("_last.v")).alias(name))
+    own = facts.select(F.struct(*facts.columns).alias("_fact"), F.col(fact_key).alias("_key"),
+                       *[c.alias(n) for c, n in zip(fact_order, oc)])
+    changes = log.where(F.col(log_key).isNotNull()).select(F.col(log_key).alias("_key"), F.struct(value.alias("v")).alias("_change"),
+                                                            *[c.alias(n) for c, n in zip(log_order, oc)])
+    merged = own.unionByName(changes, allowMissingColumns=True)
+    last = F.when(F.col("_change").isNotNull(), F.struct(F.struct(*oc).alias("k"), F.col("_change.v").alias("v")))
+    run = scan.running(merged, ["_key"], oc, [scan.Agg("_last", "max", last)], buckets=buckets)
+    return run.where(F.col("_fact").isNotNull()).select("_fact.*", F.col("_last.v").alias(name))

@@ -61,6 +61,36 @@ def lateness_profile(df: DataFrame, arrival: list[str], event_us: Column, delays
                 F.floor(F.col("max_lag_us") / 1_000_000).cast("bigint").alias("max_lag_seconds"))
 
 
+def label_lateness(df: DataFrame, arrival: list[str], event_us: Column, size_seconds: int, delay_seconds: float,
+                   lateness_seconds: float, buckets: int | None = None) -> DataFrame:
+    """Add ``window_start`` and ``_label`` (``on_time``, ``late`` or ``too_late``) as :func:`allowed_lateness` defines them."""
+    size_us = size_seconds * 1_000_000
+    wm = with_watermark(df, arrival, event_us, delay_seconds, buckets=buckets).withColumn("_t", event_us)
+    ws_us = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))
+    last_ms = F.floor((ws_us + size_us) / 1000) - 1
+    wm_ms = F.floor(F.col("wm_us") / 1000)
+    late_ms = int(round(lateness_seconds * 1000))
+    return wm.withColumn("window_start", F.timestamp_micros(ws_us)) \
+        .withColumn("_label", F.when(wm_ms >= last_ms + late_ms, "too_late")
+                    .when(wm_ms >= last_ms, "late").otherwise("on_time"))
+
+
+def late_revisions(df: DataFrame, keys: list[str], arrival: list[str], event_us: Column, size_seconds: int, delay_seconds: float,
+                   lateness_seconds: float, rank: list[Column], payload: list[str], row_id: str, buckets: int | None = None) -> DataFrame:
+    """Per window, the on-time result beside the one that stands after all late rows.
+
+    Returns ``keys, window_start, n_on_time, n_late, on_time_<row_id>``, the
+    ``payload`` of the final latest row, and ``changed``.
+    """
+    rows = label_lateness(df, arrival, event_us, size_seconds, delay_seconds, lateness_seconds, buckets).where("_label != 'too_late'")
+    on_time, best = F.col("_label") == "on_time", F.struct(*rank)
+    found = rows.groupBy(*keys, "window_start").agg(
+        F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late"),
+        F.max_by(row_id, F.when(on_time, best)).alias(f"on_time_{row_id}"), F.max_by(F.struct(*payload), best).alias("_p"))
+    return found.select(*keys, "window_start", "n_on_time", "n_late", f"on_time_{row_id}", *[F.col(f"_p.{c}").alias(c) for c in payload],
+                        (~F.col(f"on_time_{row_id}").eqNullSafe(F.col(f"_p.{row_id}"))).alias("changed"))
+
+
 def allowed_lateness(df: DataFrame, keys: list[str], arrival: list[str], event_us: Column,
                      size_seconds: int, delay_seconds: float, lateness_seconds: float,
                      rank: list[Column], payload: list[str], buckets: int | None = None) -> DataFrame:
@@ -81,15 +111,7 @@ def allowed_lateness(df: DataFrame, keys: list[str], arrival: list[str], event_u
     ``seq``.
     """
     buckets = scan.resolve_buckets(df, buckets, arrival[0])
-    size_us = size_seconds * 1_000_000
-    wm = with_watermark(df, arrival, event_us, delay_seconds, buckets=buckets).withColumn("_t", event_us)
-    ws_us = F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us))
-    last_ms = F.floor((ws_us + size_us) / 1000) - 1
-    wm_ms = F.floor(F.col("wm_us") / 1000)
-    late_ms = int(round(lateness_seconds * 1000))
-    rows = wm.withColumn("window_start", F.timestamp_micros(ws_us)) \
-        .withColumn("_label", F.when(wm_ms >= last_ms + late_ms, "too_late")
-                    .when(wm_ms >= last_ms, "late").otherwise("on_time"))
+    rows = label_lateness(df, arrival, event_us, size_seconds, delay_seconds, lateness_seconds, buckets)
     pay = F.struct(*[F.col(c) for c in payload])
     wkeys = [*keys, "window_start"]
 

@@ -22,7 +22,8 @@ Semantics (all matches are emitted; no skip strategy):
   taken both ways unless the loop is ``greedy``;
 * ``optional`` lets a step match zero times; ``until`` stops a loop;
 * ``not_next(X)`` forbids X as the very next row, ``not_followed_by(X)``
-  forbids X anywhere before the next positive step;
+  forbids X anywhere before the next positive step.  As the last step it
+  needs ``within``: the match is out once that time has passed without X;
 * ``where_iterative(fn, columns)`` adds a condition that may read the rows
   matched so far (evaluated on the executors, in Python);
 * ``within(d)`` requires ``last.time - first.time < d``; a partial match whose
@@ -146,6 +147,8 @@ def _compile(p: Pattern):
         trailing = pending
     if pos and pos[0][1].negated:
         raise ValueError("a pattern cannot begin with a negation")
+    if trailing and any(kind == "relaxed" for _, kind in trailing) and p.within_seconds is None:
+        raise ValueError("not_followed_by as the last step needs within, which tells how long to wait")
     return pos, guards, trailing
 
 
@@ -168,6 +171,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                   *[F.col(c).alias(f"_v_{c}") for c in iter_cols if c not in (key, *order)])
     within_us = None if pattern.within_seconds is None else int(round(pattern.within_seconds * 1e6))
     n_pos = len(pos)
+    awaits_absence = trailing is not None and any(kind == "relaxed" for _, kind in trailing)
     n_steps = len(pattern.steps)
     # time chunks are only valid when the order starts with the time column
     chunked = within_us is not None and order and order[0] == time_col
@@ -216,6 +220,11 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             # a negation before positive step k_next forbids row r
             return any(f[gi][r] and (kind == "relaxed" or adj) for gi, kind in guards[k_next])
 
+        def expire(p):
+            # a match that only waited for an absence is complete when its time is up
+            first_t = int(p[2][0][3])
+            emit(p[2], *(("match",) if p[0] == n_pos else ("timeout", first_t + within_us)))
+
         partials = st["partials"]
         for r in range(len(seqs)):
             t = ts[r]
@@ -233,12 +242,28 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                 for p in partials:
                     first_t = p[2][0][3]
                     if t - first_t >= within_us:
-                        emit(p[2], "timeout", int(first_t) + within_us)
+                        expire(p)
                     else:
                         live.append(p)
                 partials = live
             nxt: list[tuple] = []
+
+            def advance(k, cnt, taken):
+                # go on from cnt rows of step k: report what is complete, and keep what can still grow
+                if finishes(k, cnt):
+                    if trailing is None:
+                        emit(taken, "match")
+                    elif awaits_absence:
+                        nxt.append((n_pos, 0, taken))
+                    if k + 1 >= n_pos and pos[k][1].hi == cnt and (trailing is None or awaits_absence):
+                        return
+                nxt.append((k, cnt, taken))
+
             for k, cnt, taken in partials:
+                if k == n_pos:
+                    if not any(f[gi][r] and (kind == "relaxed" or rg == taken[-1][1] + 1) for gi, kind in trailing):
+                        nxt.append((k, cnt, taken))
+                    continue
                 step_i, step = pos[k]
                 adj = rg == taken[-1][1] + 1
                 loop_open = step.hi is None or cnt < step.hi
@@ -247,10 +272,7 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                 # (a) the loop takes the row (rows it does not match are skipped)
                 took = loop_open and sat(k, r, taken)
                 if took:
-                    nt = taken + (take(k),)
-                    if finishes(k, cnt + 1) and trailing is None:
-                        emit(nt, "match")
-                    nxt.append((k, cnt + 1, nt))
+                    advance(k, cnt + 1, taken + (take(k),))
                 # (b) the row starts the next positive step (optional steps may be passed over)
                 proceeded, blocked = False, False
                 if cnt >= step.lo and not (took and step.greedy):
@@ -261,18 +283,15 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
                             break
                         nstep = pos[j][1]
                         if (nstep.contiguity != "strict" or adj) and sat(j, r, taken):
-                            nt = taken + (take(j),)
                             proceeded = True
-                            if finishes(j, 1) and trailing is None:
-                                emit(nt, "match")
-                            nxt.append((j, 1, nt))
+                            advance(j, 1, taken + (take(j),))
                             break
                         if nstep.skippable:
                             j += 1
                             continue
                         break
-                # a pattern that ends with a negation completes on the next row if it is allowed
-                if trailing is not None and k == n_pos - 1 and cnt >= step.lo and adj:
+                # a pattern that ends with not_next completes on the next row if it is allowed
+                if trailing is not None and not awaits_absence and k == n_pos - 1 and cnt >= step.lo and adj:
                     if not any(f[gi][r] and (kind == "relaxed" or adj) for gi, kind in trailing):
                         emit(taken, "match")
                     continue
@@ -291,19 +310,15 @@ def match(df: DataFrame, key: str, order: list[str], time_col: str, pattern: Pat
             # come first (leading steps that may match zero times are passed over)
             for j in range(n_pos if own is None or own[r] else 0):
                 if sat(j, r, ()):
-                    taken = (take(j),)
-                    if finishes(j, 1) and trailing is None:
-                        emit(taken, "match")
-                    if trailing is not None or not (finishes(j, 1) and pos[j][1].hi == 1 and j + 1 >= n_pos):
-                        nxt.append((j, 1, taken))
+                    advance(j, 1, (take(j),))
                 if not pos[j][1].skippable:
                     break
             partials = nxt
         st["partials"] = partials
         st["base"] += len(seqs)
         if last and within_us is not None:
-            for _, _, taken in partials:
-                emit(taken, "timeout", int(taken[0][3]) + within_us)
+            for p in partials:
+                expire(p)
         return out, st
 
     kt = x.schema[key].dataType.simpleString()

@@ -70,6 +70,27 @@ def _dedupe_map(entries: Column) -> Column:
     return F.map_from_entries(last)
 
 
+def unclaimed_payments(orders: DataFrame, key: str, time_col: str, is_created: Column, is_paid: Column,
+                       timeout_seconds: float, tie: list[str], buckets: int | None = None) -> DataFrame:
+    """Paid rows that are the payment of no created row in ``order_timeouts``.
+
+    A payment serves the last creation before it, and maybe earlier ones, if
+    it is the first payment since then and in time.  So one scan per key, in
+    the order of time, tells both.  Returns ``key, paid_at, <tie>,
+    last_created_at`` and ``reason``: ``no_creation``, ``late`` or ``extra``.
+    """
+    rows = orders.select(key, *tie, F.unix_micros(time_col).alias("_t"), F.when(is_created, 0).when(is_paid, 1).alias("_kind")).where("_kind IS NOT NULL")
+    seen = scan.running(rows, [key], ["_t", "_kind", *tie], [
+        scan.largest("_created", F.when(F.col("_kind") == 0, F.col("_t"))),
+        scan.largest("_paid", F.when(F.col("_kind") == 1, F.col("_t")), inclusive=False)], buckets=buckets)
+    late = F.col("_t") - F.col("_created") >= int(round(timeout_seconds * 1e6))
+    first = F.col("_paid").isNull() | (F.col("_paid") < F.col("_created"))
+    reason = F.when(F.col("_created").isNull(), "no_creation").when(late, "late").when(~first, "extra")
+    return seen.where("_kind = 1").select(key, F.timestamp_micros("_t").alias("paid_at"), *tie,
+                                          F.timestamp_micros("_created").alias("last_created_at"), reason.alias("reason")) \
+        .where("reason IS NOT NULL")
+
+
 def hot_runs(readings: DataFrame, key: str, order: list[str], time_col: str, hot: Column, min_count: int,
              span_seconds: float, map_key: Column, map_value: Column, last_cols: dict[str, Column],
              buckets: int | None = None) -> DataFrame:

@@ -164,3 +164,23 @@ WITH r AS (
 SELECT id, window_start, count(*) AS n_kept, arg_max({'s': seq}, (time, clock, seq)).s AS seq, max(time) AS time
 FROM r WHERE last_time - time < 10 GROUP BY id, window_start
 """
+
+
+def fire_on_watermark(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+    """Per id and 6 s event-time window: the latest row, once a row of any id passes the window's end."""
+    return firing.windows_closed_by_rows(keyed_events(spark, base), ["id"], _ARRIVAL, F.col("time") * 1_000_000, 6, "clock", _rank(),
+                                         ["seq", "name", "time"], buckets=buckets)
+
+
+LATEST_ROW_PER_CLOSED_6S_WINDOW_SQL = """
+WITH r AS (
+  SELECT *, time // 6 * 6 + 6 AS e, max(time) OVER (ORDER BY clock, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top
+  FROM keyed_events
+), k AS (
+  SELECT id, e, count(*) AS n_rows, arg_max({'seq': seq, 'name': name, 'time': time}, (time, clock, seq)) AS l
+  FROM r WHERE top IS NULL OR top < e GROUP BY id, e
+), h AS (SELECT time, clock FROM r WHERE top IS NULL OR time > top)
+SELECT id, to_timestamp(e - 6) AS window_start, to_timestamp(e) AS window_end, n_rows, l.seq AS seq, l.name AS name, l.time AS time,
+       h.clock AS fired_at
+FROM k ASOF JOIN h ON k.e <= h.time
+"""

@@ -118,6 +118,26 @@ SELECT 'too_late', id, to_timestamp(ws), seq, seq, name, time FROM l WHERE label
 """
 
 
+def window_latest_late_updates(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+    """Per id and 10 s event-time window, the latest row on time and the latest after all late revisions."""
+    rank = [F.col("time"), F.col("clock"), F.col("seq")]
+    return lateness.late_revisions(keyed_events(spark, base), ["id"], _ARRIVAL, _t_us(), 10, 3, 5, rank, ["seq", "name", "time"], "seq",
+                                   buckets=buckets)
+
+
+LATEST_ROW_BEFORE_AND_AFTER_REVISIONS_SQL = """
+WITH m AS (
+  SELECT *, (max(time) OVER (ORDER BY clock, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3) * 1000 AS wm,
+         time // 10 * 10 AS ws, (time // 10 * 10 + 10) * 1000 - 1 AS last FROM keyed_events
+), l AS (SELECT *, coalesce(wm < last, true) AS punctual FROM m WHERE wm IS NULL OR wm < last + 5000)
+SELECT id, to_timestamp(ws) AS window_start, count(*) FILTER (WHERE punctual) AS n_on_time, count(*) FILTER (WHERE NOT punctual) AS n_late,
+       arg_max(seq, (time, clock, seq)) FILTER (WHERE punctual) AS on_time_seq, arg_max(seq, (time, clock, seq)) AS seq,
+       arg_max({'n': name}, (time, clock, seq)).n AS name, max(time) AS time,
+       arg_max(seq, (time, clock, seq)) IS DISTINCT FROM arg_max(seq, (time, clock, seq)) FILTER (WHERE punctual) AS changed
+FROM l GROUP BY id, ws
+"""
+
+
 def write_allowed_lateness(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Run :func:`allowed_lateness_windows` and write it partitioned by label.
 

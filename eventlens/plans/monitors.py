@@ -62,6 +62,31 @@ SELECT order_id, created_at, CASE WHEN pay.t IS NULL THEN 'timeout' ELSE 'paid'
 FROM m
 """
 
+
+def payments_unclaimed(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+    """Payments that settle no created order in time, with the reason."""
+    valid, _ = parse_order_events(read_table(spark, base, "order_events"))
+    return monitors.unclaimed_payments(valid, "order_id", "event_time", F.col("status") == "1", F.col("status") == "2",
+                                       ORDER_TIMEOUT_SECONDS, ["received_at", "price"], buckets=buckets)
+
+
+UNCLAIMED_PAYMENTS_SQL = r"""
+WITH o AS (
+  SELECT * FROM (SELECT DISTINCT *, CASE WHEN regexp_full_match(order_create_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+    THEN TRY_CAST(strptime(order_create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) END AS t FROM order_events) WHERE t IS NOT NULL
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY t, received_at, price NULLS FIRST) AS n FROM o WHERE status = '2'
+), c AS (SELECT order_id, t FROM o WHERE status = '1'),
+claimed AS (
+  SELECT DISTINCT order_id, n FROM (
+    SELECT c.order_id, c.t, min(p.n) AS n FROM c JOIN p ON p.order_id = c.order_id AND p.t >= c.t AND p.t < c.t + INTERVAL 900 SECOND
+    GROUP BY c.order_id, c.t)
+), l AS (SELECT p.*, (SELECT max(c.t) FROM c WHERE c.order_id = p.order_id AND c.t <= p.t) AS last FROM p)
+SELECT order_id, t AS paid_at, received_at, price, last AS last_created_at,
+       CASE WHEN last IS NULL THEN 'no_creation' WHEN t >= last + INTERVAL 900 SECOND THEN 'late' ELSE 'extra' END AS reason
+FROM l ANTI JOIN claimed USING (order_id, n)
+"""
+
 # ------------------------------------------------------------------ sensors
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import patterns
+from ..sources.sinks import write_labelled
 from ..sources.tables import member_records
 
 KEY = "feed"
@@ -159,6 +160,11 @@ def pattern_flat_select_timeout(spark: SparkSession, base: str, buckets: int | N
     return res.select(KEY, "status", "a_seq", F.inline(steps))
 
 
+def write_flat_select_timeout(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write the records of matches and those of timeouts as separate outputs."""
+    write_labelled(pattern_flat_select_timeout(spark, base), out_dir, "status")
+
+
 FLAT_NEXT_WITHIN_TIMEOUT_SQL = """
 WITH r AS (""" + NEXT_WITHIN_TIMEOUT_SQL + """)
 SELECT feed, status, a_seq, 'start' AS step, a_seq AS seq FROM r

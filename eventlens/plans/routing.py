@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import routing, udfs
+from ..sources.parsing import json_object, json_text
 from ..sources.sinks import write_bucketed, write_labelled
-from ..sources.tables import keyed_events, member_records
+from ..sources.tables import keyed_events, member_records, read_table
 
 # ------------------------------------------------------------------ routing
 
@@ -196,3 +197,68 @@ SELECT id, to_timestamp((epoch_us(clock) // 10000000) * 10) AS window_start, cou
        arg_max({'n': name}, (time, clock, seq)).n AS latest_name, max(time) AS latest_time
 FROM keyed_events GROUP BY id, epoch_us(clock) // 10000000
 """
+
+
+# ------------------------------------------------------------------ logs and requests
+
+
+def app_log_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Each app log line once for every feed it belongs to: that of its channel and that of its operating system."""
+    line = read_table(spark, base, "app_logs").select("received_at", json_object(F.col("line")).alias("_v"))
+    tags = F.array_compact(F.array(*[F.concat(F.lit(f"{name}:"), json_text(F.col("_v"), name)) for name in ("ch", "os")]))
+    return line.select(F.explode(tags).alias("feed"), json_text(F.col("_v"), "mid").alias("mid"), json_text(F.col("_v"), "uid").alias("uid"),
+                       "received_at")
+
+
+def write_app_log_feeds(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write each feed of :func:`app_log_feeds` as an output of its own."""
+    write_labelled(app_log_feeds(spark, base), out_dir, "feed")
+
+
+FEEDS_OF_LOG_LINES_SQL = """
+WITH j AS (SELECT received_at, CASE WHEN json_valid(line) THEN line::JSON END AS v FROM app_logs),
+o AS (SELECT * FROM j WHERE json_type(v) = 'OBJECT'),
+t AS (
+  SELECT 'ch:' || (v ->> 'ch') AS feed, * FROM o WHERE json_type(v, '$.ch') = 'VARCHAR'
+  UNION ALL SELECT 'os:' || (v ->> 'os'), * FROM o WHERE json_type(v, '$.os') = 'VARCHAR'
+)
+SELECT feed, CASE WHEN json_type(v, '$.mid') = 'VARCHAR' THEN v ->> 'mid' END AS mid,
+       CASE WHEN json_type(v, '$.uid') = 'VARCHAR' THEN v ->> 'uid' END AS uid, received_at
+FROM t
+"""
+
+
+class QueryParameters:
+    """Table function: the parameters of an address, as they are written."""
+
+    def eval(self, url: str):
+        pieces = (url or "").partition("?")[2].split("&")
+        for position, piece in enumerate(filter(None, pieces), 1):
+            name, equals, value = piece.partition("=")
+            yield position, name, value if equals else None
+
+
+def is_ipv4(rows: pd.DataFrame) -> pd.Series:
+    """Filter: addresses of four numbers up to 255."""
+    number = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+    return rows["ip"].astype("string").str.fullmatch(rf"{number}(\.{number}){{3}}")
+
+
+def login_request_params(spark: SparkSession, base: str) -> DataFrame:
+    """The query parameters of all requests from well-formed addresses, one per row."""
+    logins = udfs.udf_filter(read_table(spark, base, "login_events"), is_ipv4, ["ip"])
+    split = udfs.flat_map_udtf(logins, QueryParameters, "position int, name string, value string", ["operate_url"])
+    return split.select("received_at", "username", "ip", "position", "name", "value")
+
+
+REQUEST_PARAMETERS_SQL = r"""
+WITH f AS (
+  SELECT received_at, username, ip, list_filter(string_split(substr(operate_url, strpos(operate_url, '?') + 1), '&'), lambda x: x <> '') AS p
+  FROM login_events
+  WHERE regexp_full_match(ip, '[0-9]{1,3}(\.[0-9]{1,3}){3}') AND list_max(list_transform(string_split(ip, '.'), lambda x: TRY_CAST(x AS INT))) <= 255
+    AND strpos(operate_url, '?') > 0
+), e AS (SELECT received_at, username, ip, unnest(p) AS piece, generate_subscripts(p, 1) AS position FROM f)
+SELECT received_at, username, ip, position::INT AS position, split_part(piece, '=', 1) AS name,
+       CASE WHEN strpos(piece, '=') > 0 THEN substr(piece, strpos(piece, '=') + 1) END AS value
+FROM e
+"""

@@ -108,29 +108,34 @@ def parse_order_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- JSON app logs
 
+def json_object(line: Column) -> Column:
+    """The VARIANT of a line that is one JSON object and nothing else but white space around it; otherwise null.
+
+    The parser ignores text behind a value, so the line is parsed inside an
+    array and inside an object.  No text can go on from a value in both.  Of
+    repeated fields the last counts.
+    """
+    inside = F.variant_get(F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))), "$.line", "variant")
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.when(listed.isNotNull() & F.schema_of_variant(inside).startswith("OBJECT"), inside)
+
+
+def json_text(value: Column, name: str) -> Column:
+    """A top-level field of a VARIANT if it is a string; otherwise null."""
+    field = F.variant_get(value, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
+
+
 def parse_app_logs(df: DataFrame, line: str = "line") -> DataFrame:
     """Parse JSON object lines; keep rows whose object has a string field ``ch``.
 
-    Lines are parsed into Spark's VARIANT type with ``try_parse_json``, so
-    null, malformed and truncated lines give null instead of failing, and the
-    JSON type of ``ch`` is checked exactly (a number is not a channel).  Each
-    line is parsed as the first element of an array that a number ends, which
-    shows text behind the object.  Of repeated fields the last counts.
-    Adds ``mid``, ``uid``, ``ch``, ``os``, ``vs`` (strings) and ``ts`` (long).
+    Null, malformed and truncated lines are left out.  Adds ``mid``, ``uid``,
+    ``ch``, ``os``, ``vs`` (strings) and ``ts`` (long).
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(",0]")))
-    alone = (F.schema_of_variant(F.variant_get(listed, "$[1]", "variant")) == "BIGINT") & F.variant_get(listed, "$[2]", "variant").isNull()
-    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
-    ch = F.variant_get(v, "$.ch", "variant")
-    parsed = df.select("*", v.alias("_v"), ch.alias("_ch"))
-    kept = parsed.where(F.col("_v").isNotNull()
-                        & F.schema_of_variant(F.col("_v")).startswith("OBJECT")
-                        & F.col("_ch").isNotNull()
-                        & (F.schema_of_variant(F.col("_ch")) == "STRING"))
-    return kept.select(*df.columns,
-                       *[F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k)
-                         for k in ("mid", "uid", "ch", "os", "vs")],
-                       F.try_variant_get(F.col("_v"), "$.ts", "bigint").alias("ts"))
+    parsed = df.select("*", json_object(F.col(line)).alias("_v")).select("*", json_text(F.col("_v"), "ch").alias("_ch"))
+    return parsed.where(F.col("_ch").isNotNull()).select(
+        *df.columns, *[F.try_variant_get(F.col("_v"), f"$.{k}", "string").alias(k) for k in ("mid", "uid", "ch", "os", "vs")],
+        F.try_variant_get(F.col("_v"), "$.ts", "bigint").alias("ts"))
 
 
 # ---------------------------------------------------------------- generic positional records

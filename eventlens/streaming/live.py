@@ -266,8 +266,10 @@ def overheat_stream(raw: DataFrame, threshold: int = 40, span_seconds: int = 180
     received strictly earlier takes no part.  Exact repeats count once.
     """
     valid: Column = parse_datetime("reading_time").isNotNull() & parse_whole_number("temperature").try_cast("int").isNotNull()
+    # a null here would turn the times of other rows in its batch into floats, which the state doesn't take
+    time_us = F.coalesce(F.unix_micros(parse_datetime("reading_time")), F.lit(0)).alias("time_us")
     rows = raw.withWatermark("received_at", CLOCK_DELAY).select(
-        F.when(valid, F.col("sensor_mac")).alias("sensor_mac"), "received_at", F.unix_micros(parse_datetime("reading_time")).alias("time_us"),
+        F.when(valid, F.col("sensor_mac")).alias("sensor_mac"), "received_at", time_us,
         F.unix_micros("received_at").alias("clock_us"), "device_mac", "temperature", "reading_time",
         "dampness", "pressure")
     runs = rows.groupBy("sensor_mac").transformWithStateInPandas(

@@ -52,3 +52,12 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: None), sparkContext=SimpleNamespace(master="spark://host:7077"))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_only_whole_lines_count_as_json(spark):
+    # made-up log lines, some with text behind the object
+    lines = ['{"ch":"web","os":1}', ' {"ch":"a","ch":"b"}\t', '{"ch":"web"},1] garbage', '{"ch":"web"}} garbage', '{"ch":"web"} x', '{"ch":"web"},"b":2',
+             '{"ch":"web"}, 2', '["ch"]', '"ch"', '{"ch":"we', "", None, '{"x":{"ch":"in"}}']
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = parse_app_logs(df).select("line", "ch", "os").collect()
+    assert {(r.line, r.ch) for r in found} == {(lines[0], "web"), (lines[1], "b")}

@@ -102,7 +102,7 @@ def test_rising_temperatures(spark, tmp_path, parts):
 
 def overheat_by_hand(rows):
     by_sensor = {}
-    for row in sorted(set(rows), key=lambda r: r[6]):
+    for row in sorted({r for r in rows if r[5] != "bad"}, key=lambda r: r[6]):
         by_sensor.setdefault(row[0], []).append(row)
     out = []
     for sensor, own in by_sensor.items():
@@ -124,7 +124,7 @@ def test_overheating_sensors(spark, tmp_path, parts):
     for _ in range(200):
         clock += draw.choice([0, 0, 10, 40])
         rows.append((f"s{draw.randint(1, 3)}", draw.choice([None, "d1", "d2"]), draw.choice(["41", " 42", "30", "43", "--"]), "1.0", None,
-                     text(clock - draw.choice([0, 0, 0, 60])), at(clock)))
+                     text(clock - draw.choice([0, 0, 0, 60])) if draw.random() > 0.05 else "bad", at(clock)))
         if draw.random() < 0.1:
             rows.append(rows[-1])
     ticks = [(None, None, None, None, None, None, at(clock + 60))]

@@ -116,3 +116,22 @@ def test_matcher_across_tiny_batches(spark, members):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == want
+
+
+def test_absence_at_the_end_is_decided_when_time_is_up(spark):
+    from .conftest import at
+    rows = [(1, "aox", "a", at(0)), (2, "aox", "o", at(1)), (3, "aox", "x", at(2)), (4, "a", "a", at(0)), (5, "late", "a", at(0)),
+            (6, "late", "o", at(5)), (7, "late", "x", at(10)), (8, "ax", "a", at(0)), (9, "ax", "x", at(1)), (10, "aa", "a", at(0)), (11, "aa", "a", at(4))]
+    df = spark.createDataFrame(rows, "seq long, key string, kind string, ts timestamp")
+    lone = Pattern.begin("a", F.col("kind") == "a").not_followed_by("x", F.col("kind") == "x")
+    found = match(df, "key", ["ts", "seq"], "ts", lone.within(10)).collect()
+    assert sorted((r.key, r.start_seq, r.status) for r in found) == [("a", 4, "match"), ("aa", 10, "match"), ("aa", 11, "match"), ("late", 5, "match")]
+    with pytest.raises(ValueError):
+        match(df, "key", ["ts", "seq"], "ts", lone)
+
+
+def test_a_complete_match_does_not_time_out(spark):
+    from .conftest import at
+    df = spark.createDataFrame([(1, "k", "a", at(0)), (2, "k", "b", at(1)), (3, "k", "o", at(50))], "seq long, key string, kind string, ts timestamp")
+    found = match(df, "key", ["ts", "seq"], "ts", Pattern.begin("a", F.col("kind") == "a").followed_by("b", F.col("kind") == "b").within(10))
+    assert [(r.status, r.start_seq, r.end_seq) for r in found.collect()] == [("match", 1, 2)]

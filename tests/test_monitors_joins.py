@@ -34,7 +34,7 @@ def test_enrich_latest_keeps_misses(spark):
     assert sorted((r.seq, r.cname) for r in out.collect()) == [(1, "new"), (2, None), (3, None)]
 
 
-def test_asof_enrich_both_plans(spark):
+def test_asof_enrich(spark):
     # fact, dimension x, fact, dimension y, fact
     facts = spark.createDataFrame([(1, "c", at(0)), (3, "c", at(2)), (5, "c", at(4)), (6, None, at(5))],
                                   "seq long, cid string, clock timestamp")
@@ -42,12 +42,18 @@ def test_asof_enrich_both_plans(spark):
                                 "seq long, id string, name string, clock timestamp")
     fo = [F.col("clock"), F.lit(1), F.col("seq")]
     lo = [F.col("clock"), F.lit(0), F.col("seq")]
-    for max_rows in (10, 0):   # broadcast history, then the union-and-scan plan
-        out = joins.asof_enrich(facts, "cid", fo, log, "id", lo, F.col("name"), "cname",
-                                max_rows=max_rows, buckets=2)
+    for buckets in (None, 2):
+        out = joins.asof_enrich(facts, "cid", fo, log, "id", lo, F.col("name"), "cname", buckets=buckets)
         assert sorted((r.seq, r.cname) for r in out.collect()) == [(1, None), (3, "x"), (5, "y"), (6, None)]
 
 
+def test_asof_enrich_with_thousands_of_changes(spark):
+    log = spark.range(5000).selectExpr("id * 2 AS at", "'c' AS id", "CAST(id AS string) AS name")
+    facts = spark.range(5000).selectExpr("id * 2 + 1 AS at", "'c' AS cid")
+    out = joins.asof_enrich(facts, "cid", [F.col("at")], log, "id", [F.col("at")], F.col("name"), "cname")
+    assert out.where("cname = CAST((at - 1) / 2 AS long)").count() == 5000
+
+
 def test_order_timeouts(spark):
     # created at 0; paid at 899, at 900, or never
     rows = [("o1", "1", at(0), 1.0, at(0)), ("o1", "2", at(899), 2.0, at(899)),

@@ -17,6 +17,13 @@ TABLES = ["keyed_events", "member_records", "device_readings", "order_events", "
           "sensor_messages", "students", "class_updates", "text_lines", "app_logs"]
 
 CASES = [
+    (firing.fire_on_watermark, firing.LATEST_ROW_PER_CLOSED_6S_WINDOW_SQL),
+    (joins.student_class_transfers, joins.CLASS_TRANSFERS_SQL),
+    (joins.class_name_periods, joins.CLASS_NAME_PERIODS_SQL),
+    (routing.app_log_feeds, routing.FEEDS_OF_LOG_LINES_SQL),
+    (routing.login_request_params, routing.REQUEST_PARAMETERS_SQL),
+    (monitors.payments_unclaimed, monitors.UNCLAIMED_PAYMENTS_SQL),
+    (lateness.window_latest_late_updates, lateness.LATEST_ROW_BEFORE_AND_AFTER_REVISIONS_SQL),
     (windows.tumbling_event_latest, windows.LATEST_ROW_PER_ID_6S_WINDOW_SQL),
     (windows.sliding_event_latest, windows.LATEST_ROW_PER_ID_SLIDING_6S_3S_SQL),
     (windows.window_count_bounds, windows.ROWS_PER_ID_5S_CLOCK_WINDOW_SQL),
