@@ -16,22 +16,12 @@ from ..sources.tables import keyed_events, member_records, read_table
 # ------------------------------------------------------------------ routing
 
 
-def member_age_branches(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Even ages as numbers and odd ages as ``odd-<age>`` labels, as two outputs."""
-    mr = member_records(spark, base)
-    parity = F.when(F.col("age") % 2 == 0, "even").when(F.col("age").isNotNull(), "odd")
-    return routing.route(mr, parity, {
-        "even": [F.col("seq"), F.col("age")],
-        "odd": [F.col("seq"), F.concat(F.lit("odd-"), F.col("age").cast("string")).alias("label")],
-    })
-
-
 def member_age_routing(spark: SparkSession, base: str) -> DataFrame:
-    """Both branches of :func:`member_age_branches` in one labelled table."""
-    b = member_age_branches(spark, base)
-    even = b["even"].select("seq", F.lit("even").alias("branch"), "age", F.lit(None).cast("string").alias("label"))
-    odd = b["odd"].select("seq", F.lit("odd").alias("branch"), F.lit(None).cast("int").alias("age"), "label")
-    return even.unionByName(odd)
+    """Even ages as numbers and odd ages as ``odd-<age>`` labels, told apart by ``branch`` in one pass."""
+    even = F.col("age") % 2 == 0
+    return member_records(spark, base).where("age IS NOT NULL").select(
+        "seq", F.when(even, "even").otherwise("odd").alias("branch"), F.when(even, F.col("age")).alias("age"),
+        F.when(~even, F.concat(F.lit("odd-"), F.col("age").cast("string"))).alias("label"))
 
 
 def write_member_age_routing(spark: SparkSession, base: str, out_dir: str) -> None:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,46 +160,65 @@ def send_to_hash(fields: DataFrame, key: str, transport, batch_rows: int = 1000)
 
 
 def upsert_table(updates: DataFrame, path: str, key: str) -> DataFrame:
-    """Update-or-insert ``updates`` into the Parquet table at ``path`` by ``key``.
-
-    Rows of ``updates`` replace rows with the same key; other rows stay.  The
-    merged table is written as a new version folder, and only then is the
-    version appended to ``<path>/_versions`` (a small Parquet log), so readers
-    never see a half-written table.  Everything goes through Spark's writers,
-    so ``path`` may be on any file system the cluster uses.  A rerun with the
-    same input produces the same content.
+    """Update-or-insert ``updates``, one row for each ``key``, into the Parquet table at ``path``.
+
+    The table consists of parts, and the newest part that holds a key counts.
+    Each call writes its rows as a new part.  Once the newest parts hold as
+    many rows as the one before them, they are folded together with it.  So a
+    small batch leaves the bulk of a large table alone, a row is written again
+    a logarithmic number of times at most, and there are as few parts.
+
+    A version lists its parts and is written last, so readers never see a
+    half-written table.  Everything goes through Spark's writers, so ``path``
+    may be on any file system the cluster uses.  A rerun with the same input
+    leaves the same content.
     """
     spark = updates.sparkSession
-    current = current_version(spark, path)
-    if current:
-        old = spark.read.parquet(current)
-        merged = old.join(updates.select(key), key, "left_anti").unionByName(updates)
-    else:
-        merged = updates
-    version = f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(version)
-    log = spark.createDataFrame([(version,)], "location string") \
-        .select("location", F.current_timestamp().alias("committed_at"))
-    log.write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
-    return spark.read.parquet(version)
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Location of the latest committed version of an upsert table, if any."""
+    version, parts = _newest_version(spark, path)
+
+    def write(rows: DataFrame) -> tuple[str, int]:
+        location = f"{path.rstrip('/')}/part-{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        return location, spark.read.parquet(location).count()  # from the files' footers
+
+    parts = [*parts, write(updates)]
+    sizes = [rows for _, rows in parts]
+    small = next((i for i, rows in enumerate(sizes[:-1]) if rows <= sum(sizes[i + 1 :])), None)
+    if small is not None:
+        parts[small:] = [write(_merged_parts(spark, parts[small:], key))]
+    listed = spark.createDataFrame([(key, i, *part) for i, part in enumerate(parts)], "key string, position int, location string, n_rows long")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/_versions/version={version + 1}")
+    return _merged_parts(spark, parts, key)
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[int, list[tuple[str, int]]]:
+    """Number of the newest version and its parts, oldest first; 0 and none where nothing was written yet."""
     try:
         log = spark.read.parquet(f"{path.rstrip('/')}/_versions")
-    except AnalysisException:   # nothing written yet
-        return None
-    row = log.orderBy(F.col("committed_at").desc(), F.col("location").desc()).first()
-    return None if row is None else row["location"]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    newest = log.agg(F.max("version")).first()[0]
+    rows = log.where(F.col("version") == newest).orderBy("position").collect()
+    return newest, [(row["location"], row["n_rows"]) for row in rows]
+
+
+def _merged_parts(spark: SparkSession, parts: list[tuple[str, int]], key: str) -> DataFrame:
+    """The newest row of each key."""
+    if len(parts) == 1:
+        return spark.read.parquet(parts[0][0])
+    rows = [spark.read.parquet(location).select(F.col(key), F.struct("*").alias("_row"), F.lit(i).alias("_age")) for i, (location, _) in enumerate(parts)]
+    return reduce(DataFrame.unionByName, rows).groupBy(key).agg(F.max_by("_row", "_age").alias("_row")).select("_row.*")
 
 
 def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
     """Current content of an upsert table."""
-    v = current_version(spark, path)
-    if v is None:
+    version, parts = _newest_version(spark, path)
+    if not version:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(v)
+    key = spark.read.parquet(f"{path.rstrip('/')}/_versions/version={version}").first()["key"]
+    return _merged_parts(spark, parts, key)
 
 
 def upsert_jdbc(updates: DataFrame, url: str, table: str, key: str, columns: list[str],

@@ -65,3 +65,18 @@ def test_index_and_hash_delivery(spark, data_dir):
     assert bulk.count('"_index":"data_length"') == n_lines
     cmds = "".join(open(os.path.join(f"{folder}/hash", f), newline="").read() for f in os.listdir(f"{folder}/hash"))
     assert cmds.count("HSET") == text.line_length_latest(spark, base).count()
+
+
+def test_small_upserts_leave_the_bulk_of_a_table_alone(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    content, bulk = {}, None
+    for i in range(8):
+        rows = {k: i for k in (range(200) if i == 0 else range(i * 9, i * 9 + 12))}
+        content |= rows
+        connectors.upsert_table(spark.createDataFrame([*rows.items()], "k long, v long"), path, "k")
+        parts = set(os.listdir(path)) - {"_versions"}
+        bulk = bulk or parts
+        assert bulk <= parts
+        assert {r.k: r.v for r in connectors.read_upsert_table(spark, path).collect()} == content
+    version, parts = connectors._newest_version(spark, path)
+    assert version == 8 and len(parts) <= 5 and parts[0][1] == 200
