@@ -15,8 +15,11 @@ passage.  The search is a MinHash containment search partitioned by size:
 Only the items travel: they are broadcast in blocks of at most
 ``ITEMS_AT_ONCE`` rows, and documents are read in place without a shuffle.
 
-Null and empty texts neither leak nor are leaked into.  An item of fewer than
-five words has one shingle, which only a text of the same words has.
+Items with a single shingle, such as those of up to five words, need no
+search: the hash of their words is looked up among the runs of as many words
+in the documents.
+
+Null and empty texts neither leak nor are leaked into.
 Repeated items are reported each under its own ``item_id``, repeated
 documents once per row.
 """
@@ -31,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .shingles import batches, mix, shingle_hashes, shingle_sets
+from .shingles import SHINGLE_WORDS, batches, mix, shingle_hashes, shingle_sets
 from .staging import documents, map_batches
 
 PERCENT = 75
@@ -44,22 +47,31 @@ _FACTORS = mix(np.arange(PERMUTATIONS, dtype=np.uint64), 9) | np.uint64(1)
 
 
 class ItemIndex(NamedTuple):
-    """Items with their shingle sets, and per size class and order the smallest values with their items."""
+    """Items with their shingle sets, and per size class and order the smallest values with their items.
+
+    ``single`` holds the items with one shingle by its number of words, as sorted hashes and the items beside them.
+    """
 
     ids: list
     sets: list[np.ndarray]
     classes: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+    single: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
     """Index items by size class."""
     sets: list[np.ndarray] = []
+    n_words: list[int] = []
     for batch in batches(texts):
         hashes, first = shingle_sets(batch)
         sets += [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
+        n_words += [min(len(text.split()), SHINGLE_WORDS) for text in batch]
     by_class: dict[int, list[int]] = {}
+    by_words: dict[int, list[int]] = {}
     for item, own in enumerate(sets):
-        if len(own):
+        if len(own) == 1:
+            by_words.setdefault(n_words[item], []).append(item)
+        elif len(own):
             by_class.setdefault(max(SMALLEST_CLASS, 1 << (len(own) - 1).bit_length()), []).append(item)
     classes = {}
     for width, items in sorted(by_class.items()):
@@ -70,7 +82,11 @@ def index_items(ids: list, texts: list[str | None]) -> ItemIndex:
             seen = np.zeros(1 << max(16, (8 * len(items)).bit_length()), bool)
             seen[lowest & np.uint64(len(seen) - 1)] = True
             classes[width].append((lowest[order], np.array(items)[order], seen))
-    return ItemIndex(ids, sets, classes)
+    single = {}
+    for words, items in by_words.items():
+        items.sort(key=lambda item: sets[item][0])
+        single[words] = np.array([sets[item][0] for item in items], np.uint64), np.array(items)
+    return ItemIndex(ids, sets, classes, single)
 
 
 def _candidates(hashes: np.ndarray, index: ItemIndex) -> set[tuple[int, int, int]]:
@@ -99,6 +115,19 @@ def _candidates(hashes: np.ndarray, index: ItemIndex) -> set[tuple[int, int, int
     return found
 
 
+def _single_shingles(batch: list[bytes], index: ItemIndex) -> set[tuple[int, int]]:
+    """``(text, item)`` of all items with one shingle, which is looked up among the texts' runs of as many words."""
+    found = set()
+    for words, (values, items) in index.single.items():
+        hashes, first = shingle_hashes(batch, words)
+        hits = np.flatnonzero(np.isin(hashes, values))
+        texts = np.searchsorted(first, hits, "right") - 1
+        left, right = np.searchsorted(values, hashes[hits], "left"), np.searchsorted(values, hashes[hits], "right")
+        for text, a, b in zip(texts.tolist(), left.tolist(), right.tolist()):
+            found.update((text, item) for item in items[a:b].tolist())
+    return found
+
+
 def find_leaks(texts: list[str | None], index: ItemIndex) -> list[tuple[int, int, int]]:
     """``(text, item, shared shingles)`` by position for every leak in ``texts``."""
     leaks, base = [], 0
@@ -113,6 +142,7 @@ def find_leaks(texts: list[str | None], index: ItemIndex) -> list[tuple[int, int
             shared = int(np.isin(own, hashes[first[text] : first[text + 1]]).sum())
             if 100 * shared >= PERCENT * len(own):
                 leaks.append((base + text, item, shared))
+        leaks += [(base + text, item, 1) for text, item in sorted(_single_shingles(batch, index))]
         base += len(batch)
     return leaks
 

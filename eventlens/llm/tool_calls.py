@@ -11,7 +11,7 @@ parameters.  JSON objects have sorted keys and no spaces, and leave out nulls.
 
 Rows equal in all columns count once.  A result without a call, a call without
 a result, an unknown tool and arguments that are no JSON object are kept and
-counted.  Of calls with the same identifier in a conversation the first is
+counted; arguments that are no JSON at all are written as a string.  Of calls with the same identifier in a conversation the first is
 linked.  A null ``turn`` comes first, and rows with a null ``conv_id`` form one
 conversation.  A conversation is written in parts of ``PART_TURNS`` turns, so
 that none grows beyond a row; nearly all have one part.
@@ -65,7 +65,7 @@ def link_calls(messages: DataFrame, parameters: DataFrame) -> DataFrame:
              .drop("_conv", "_call"))
     everything = (rows.where(~is_call & ~is_result).unionByName(linked, allowMissingColumns=True)
                   .unionByName(calls, allowMissingColumns=True))
-    body = F.struct(F.try_parse_json("arguments").alias("arguments"), "call_id", F.col("text").alias("content"), "role", "tool", "valid")
+    body = F.struct(F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant")).alias("arguments"), "call_id", F.col("text").alias("content"), "role", "tool", "valid")
     own = F.coalesce("turn", F.lit(-1))
     place = F.struct(F.coalesce("call_turn", own).alias("turn"), F.col("call_turn").isNotNull().alias("after"), own.alias("own"),
                      F.to_json(body).alias("message"))

@@ -68,3 +68,11 @@ def test_items_are_found_anywhere_in_long_texts(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaks.leaks(docs, items).collect()} == {(1, 1), (2, 2), (7, 1), (None, 2)}
     assert {r["doc_id"] for r in leaks.drop_leaking(docs, items).collect()} == {3, 4, 5, 6}
     assert leaks.leaks(docs, items.where("false")).count() == 0
+
+
+def test_items_of_few_words_are_found_inside_texts(spark):
+    items = ["one", "Two words", "now three words", "these are four words", "and here there are five", "one one one one one one one"]
+    filler = " ".join(f"filler{i}" for i in range(3000))
+    docs = [(i, f"{filler} {item.upper()} {filler}") for i, item in enumerate(items)] + [(10, filler), (11, "words Two"), (12, "Two words"), (13, None)]
+    found = leaks.leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {*((i, i) for i in range(6)), (5, 0), (12, 1)}
