@@ -7,8 +7,7 @@ Each monitor is built from the generic operators:
   the creation when it falls before the deadline, else the creation times
   out.
 * ``hot_runs``: every stretch of three or more hot readings spanning less than
-  a bound; stretches are pairs of hot-reading numbers found by a bucketed
-  interval join, and their readings are fetched by ``(key, number)``.
+  a bound, found within short pieces of time after one shuffle.
 * ``first_change_within``: each login paired with the first later login from
   another address within a bound, found through address runs and the next
   distinct arrival time (scans and unique-key joins, no pairing).
@@ -21,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from . import joins, scan
+from . import scan
 
 
 def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Column, is_paid: Column,
@@ -92,36 +91,38 @@ def unclaimed_payments(orders: DataFrame, key: str, time_col: str, is_created: C
 
 
 def hot_runs(readings: DataFrame, key: str, order: list[str], time_col: str, hot: Column, min_count: int,
-             span_seconds: float, map_key: Column, map_value: Column, last_cols: dict[str, Column],
-             buckets: int | None = None) -> DataFrame:
+             span_seconds: float, map_key: Column, map_value: Column, last_cols: dict[str, Column]) -> DataFrame:
     """Every stretch of consecutive hot readings ``i .. j`` (in ``order``, cool
     readings ignored) with at least ``min_count`` readings and
     ``time(j) - time(i) < span``.
 
+    ``order`` starts with ``time_col``.  A key's readings are gathered in
+    short pieces of time, each with the first ``span`` of the next piece, so
+    one shuffle brings together all stretches that start in a piece, and a
+    busy key is spread over its pieces.
+
     Returns ``key, first_time, last_time, n_readings``, ``last_cols`` of
     reading ``j`` and ``readings``: a map over the stretch from ``map_key`` to
     ``map_value`` (a repeated key keeps the later reading).
     """
-    h = readings.where(F.coalesce(hot, F.lit(False))).select(
-        key, *order, F.col(time_col).alias("_t"), map_key.alias("_mk"), map_value.alias("_mv"),
-        *[v.alias(f"_x_{k}") for k, v in last_cols.items()])
-    h = scan.row_number(h, [key], order, "_h", buckets=buckets)
-    t_us = F.unix_micros("_t")
-    pairs = joins.interval_join(h.select(key, "_t", "_h"), h.select(key, "_t", "_h"), [key], t_us, t_us,
-                                0, span_seconds - 1e-6)
-    spans = pairs.where(F.col("r__h") - F.col("l__h") >= min_count - 1) \
-        .select(F.col(f"l_{key}").alias(key), F.col("l__h").alias("_i"), F.col("r__h").alias("_j"),
-                F.col("l__t").alias("first_time"), F.col("r__t").alias("last_time"))
-    elems = spans.select("*", F.explode(F.sequence("_i", "_j")).alias("_hn"))
-    look = h.select(F.col(key).alias("_k2"), F.col("_h").alias("_h2"), "_mk", "_mv",
-                    *[f"_x_{k}" for k in last_cols])
-    j = elems.join(look, (elems[key] == look["_k2"]) & (elems["_hn"] == look["_h2"]), "inner")
-    out = j.groupBy(key, "_i", "_j", "first_time", "last_time").agg(
-        F.sort_array(F.collect_list(F.struct("_hn", F.col("_mk").alias("k"), F.col("_mv").alias("v")))).alias("_e"),
-        *[F.max_by(f"_x_{k}", "_hn").alias(k) for k in last_cols])
-    return out.select(key, "first_time", "last_time", (F.col("_j") - F.col("_i") + 1).alias("n_readings"),
-                      *last_cols, _dedupe_map(F.transform("_e", lambda e: F.struct(e["k"].alias("k"),
-                                                                                    e["v"].alias("v")))).alias("readings"))
+    span_us = int(round(span_seconds * 1e6))
+    time_us = F.unix_micros(time_col)
+    piece = F.floor(time_us / (2 * span_us))
+    pieces = F.when(time_us - piece * 2 * span_us < span_us, F.array(piece, piece - 1)).otherwise(F.array(piece))
+    row = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], time_us.alias("t"), piece.alias("piece"), map_key.alias("k"),
+                   map_value.alias("v"), *[v.alias(f"_x_{k}") for k, v in last_cols.items()])
+    gathered = (readings.where(F.coalesce(hot, F.lit(False)) & F.col(key).isNotNull() & F.col(time_col).isNotNull())
+                .select(key, row.alias("_r"), F.explode(pieces).alias("_piece"))
+                .groupBy(key, "_piece").agg(F.sort_array(F.collect_list("_r")).alias("_all")).where(F.size("_all") >= min_count))
+    starts = gathered.select(key, "_piece", "_all", F.posexplode("_all").alias("_i", "_first")).where("_first.piece = _piece")
+    onward = F.filter(F.slice("_all", F.col("_i") + 1, F.size("_all")), lambda r: r["t"] < F.col("_first.t") + span_us)
+    ends = starts.select(key, onward.alias("_near")).where(F.size("_near") >= min_count) \
+        .select(key, "_near", F.explode(F.sequence(F.lit(min_count), F.size("_near"))).alias("_n"))
+    runs = ends.select(key, F.slice("_near", F.lit(1), F.col("_n")).alias("_run"), F.col("_n").cast("bigint").alias("n_readings"))
+    last = F.element_at("_run", -1)
+    return runs.select(key, F.timestamp_micros(F.get("_run", F.lit(0))["t"]).alias("first_time"), F.timestamp_micros(last["t"]).alias("last_time"),
+                       "n_readings", *[last[f"_x_{k}"].alias(k) for k in last_cols],
+                       _dedupe_map(F.transform("_run", lambda r: F.struct(r["k"].alias("k"), r["v"].alias("v")))).alias("readings"))
 
 
 def first_change_within(logins: DataFrame, key: str, at: str, addr: str, order: list[str], payload: list[str],

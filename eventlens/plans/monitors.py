@@ -126,13 +126,13 @@ SELECT sensor_mac, device_mac, temperature, dampness, pressure, reading_ts AS re
 """
 
 
-def device_overheat_alert(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+def device_overheat_alert(spark: SparkSession, base: str) -> DataFrame:
     """Per sensor, every run of three or more readings of at least 40 degrees within 3 minutes."""
     valid, _ = parse_device_readings(read_table(spark, base, "device_readings"))
     order = ["reading_time", "received_at", "device_mac", "temperature_text", "dampness", "pressure"]
     out = monitors.hot_runs(valid, "sensor_mac", order, "reading_time", F.col("temperature") >= 40, 3, 180,
                             F.col("reading_time_text"), F.col("temperature_text"),
-                            {"device_mac": F.col("device_mac")}, buckets=buckets)
+                            {"device_mac": F.col("device_mac")})
     return out.select("sensor_mac", "first_time", "last_time", "n_readings", "device_mac", "readings")
 
 

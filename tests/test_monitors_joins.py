@@ -72,7 +72,7 @@ def test_hot_runs(spark):
     rows = [("s", f"t{i * 10}", at(i * 10), temps[i], at(i * 10)) for i in range(5)]
     df = spark.createDataFrame(rows, "sensor string, txt string, ts timestamp, temp int, recv timestamp")
     out = monitors.hot_runs(df, "sensor", ["ts", "recv"], "ts", F.col("temp") >= 40, 3, 180,
-                            F.col("txt"), F.col("temp").cast("string"), {"last": F.col("temp")}, buckets=2)
+                            F.col("txt"), F.col("temp").cast("string"), {"last": F.col("temp")})
     got = sorted(tuple(sorted(r.readings.values())) for r in out.collect())
     assert got == [("41", "42", "43"), ("41", "42", "43", "44"), ("42", "43", "44")]
 
