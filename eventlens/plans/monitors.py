@@ -104,7 +104,7 @@ def write_device_readings_clean(spark: SparkSession, base: str, out_dir: str) ->
     rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
-_DEVICE_CTE = r"""
+VALID_DEVICE_READINGS_CTE = r"""
 WITH d AS (SELECT DISTINCT * FROM device_readings),
 v AS (
   SELECT sensor_mac, device_mac, TRY_CAST(trim(temperature, ' ') AS INTEGER) AS temperature,
@@ -121,7 +121,7 @@ v AS (
     AND TRY_CAST(strptime(reading_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMPTZ) IS NOT NULL
 )"""
 
-CLEAN_DEVICE_READINGS_SQL = _DEVICE_CTE + """
+CLEAN_DEVICE_READINGS_SQL = VALID_DEVICE_READINGS_CTE + """
 SELECT sensor_mac, device_mac, temperature, dampness, pressure, reading_ts AS reading_time, received_at FROM v
 """
 
@@ -136,7 +136,7 @@ def device_overheat_alert(spark: SparkSession, base: str) -> DataFrame:
     return out.select("sensor_mac", "first_time", "last_time", "n_readings", "device_mac", "readings")
 
 
-OVERHEAT_RUNS_SQL = _DEVICE_CTE + """,
+OVERHEAT_RUNS_SQL = VALID_DEVICE_READINGS_CTE + """,
 h AS (
   SELECT *, row_number() OVER (PARTITION BY sensor_mac
              ORDER BY reading_ts, received_at, device_mac, temp_text, dampness, pressure) AS hn

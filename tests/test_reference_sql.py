@@ -11,12 +11,16 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import firing, joins, lateness, monitors, patterns, routing, state, text, windows
+from eventlens.plans import firing, joins, lateness, monitors, patterns, reports, routing, state, text, windows
 
 TABLES = ["keyed_events", "member_records", "device_readings", "order_events", "login_events",
           "sensor_messages", "students", "class_updates", "text_lines", "app_logs"]
 
 CASES = [
+    (reports.page_flow, reports.PAGE_FLOW_SQL),
+    (reports.app_device_retention, reports.APP_DEVICE_RETENTION_SQL),
+    (reports.text_search_index, reports.TEXT_SEARCH_INDEX_SQL),
+    (reports.sensor_minute_grid, reports.SENSOR_MINUTE_GRID_SQL),
     (firing.fire_on_watermark, firing.LATEST_ROW_PER_CLOSED_6S_WINDOW_SQL),
     (joins.student_class_transfers, joins.CLASS_TRANSFERS_SQL),
     (joins.class_name_periods, joins.CLASS_NAME_PERIODS_SQL),
