@@ -29,10 +29,10 @@ def text_digest(text: Column) -> Column:
 
 
 def with_digest(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Add ``_digest`` and ``_rank``; the smallest rank among equal texts stays."""
+    """``_digest``, ``_rank`` and the whole ``row``; the smallest rank among equal texts stays."""
     chars = F.length(F.coalesce(F.col(text), F.lit("")))
     rank = F.struct((-chars).alias("less_chars"), F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("doc_id"))
-    return docs.withColumns({"_digest": text_digest(F.col(text)), "_rank": rank})
+    return docs.select(text_digest(F.col(text)).alias("_digest"), rank.alias("_rank"), F.struct("*").alias("row"))
 
 
 def frequent_digests(keys: DataFrame, support: float = SUPPORT) -> DataFrame:
@@ -66,12 +66,12 @@ def find_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sup
 
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", support: float = SUPPORT) -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns; each text is shuffled at most once."""
+    """The rows of ``docs`` that stay, with their own columns of any name; each text is shuffled at most once."""
     rows = with_digest(docs, text, doc_id)
     keys = stage(rows.select("_digest", "_rank"), "text-digests")
     marked = _marked(rows, stage(frequent_digests(keys, support), "frequent-digests"))
     first = F.row_number().over(Window.partitionBy("_digest").orderBy("_rank"))
-    return marked.where(~F.col("_beaten")).withColumn("_first", first).where("_first = 1").select(*docs.columns)
+    return marked.where(~F.col("_beaten")).withColumn("_first", first).where("_first = 1").select("row.*")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,10 +18,12 @@ def test_equal_texts_differ_in_white_space_only(spark):
 
 
 def test_dropping_copies_keeps_other_columns(spark):
-    docs = spark.createDataFrame([(1, "a", "x", 5), (2, "a", "y", 6), (3, None, None, None)], SCHEMA + ", _winner string, _digest int")
-    docs = docs.withColumnsRenamed({"_winner": "lang", "_digest": "n"})
-    kept = exact_dedup.drop_copies(docs)
-    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(1, "a", "x", 5), (3, None, None, None)}
+    docs = spark.createDataFrame([(1, "a", "x", 5), (2, "a", "y", 6), (3, None, None, None)], SCHEMA + ", lang string, n int")
+    for own in (["lang", "n"], ["_winner", "_copies"], ["_digest", "_rank"], ["_first", "_beaten"], ["row", "short"]):
+        named = docs.toDF("doc_id", "text", *own)
+        for support in (0.001, 0.6):  # with and without frequent digests
+            kept = exact_dedup.drop_copies(named, support=support)
+            assert kept.columns == named.columns and {tuple(r) for r in kept.collect()} == {(1, "a", "x", 5), (3, None, None, None)}
     assert exact_dedup.drop_copies(docs.where("false")).count() == 0
 
 
