@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from itertools import chain
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -108,27 +109,32 @@ class Restorer:
         return self.known[word]
 
     def _search(self, word: str, drawn_out: bool = True) -> str:
-        paths = {(0, 0): (0.0, "")}
+        # each path holds its last letter and the path before it, so that long words are never copied
+        paths = {(0, 0): (0.0, None)}
         before = ""
         for char in word.lower():
             readings = LOOKALIKES.get(char, char if char.isalpha() else "")
             price = COST["lookalike"] if char in LOOKALIKES else 0.0
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             skip = COST["separator"] if char in SEPARATORS or not readings else COST["repeat"] if drawn_out and char == before else None
-            for (a, b), (score, text) in paths.items():
+            for (a, b), (score, path) in paths.items():
                 if skip is not None:
-                    self._offer(following, (a, b), score + skip, text)
+                    self._offer(following, (a, b), score + skip, path)
                 for letter in readings:
                     c = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    self._offer(following, (b, c), score + price + self.chances[a][b][c], text + letter)
+                    self._offer(following, (b, c), score + price + self.chances[a][b][c], (path, letter))
             paths, before = following, char
-        ends = [(score + self.chances[a][b][0], text) for (a, b), (score, text) in paths.items()]
-        return max(ends, default=(0.0, ""))[1]
+        _, path = max(((score + self.chances[a][b][0], path) for (a, b), (score, path) in paths.items()), key=itemgetter(0), default=(0.0, None))
+        letters = []
+        while path:
+            path, letter = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     @staticmethod
-    def _offer(paths: dict, state: tuple[int, int], score: float, text: str) -> None:
+    def _offer(paths: dict, state: tuple[int, int], score: float, path: tuple | None) -> None:
         if state not in paths or score > paths[state][0]:
-            paths[state] = (score, text)
+            paths[state] = (score, path)
 
     def _read(self, written: str) -> tuple[str, ...]:
         """Hidden words of one written word, if it is disguised.
