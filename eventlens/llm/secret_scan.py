@@ -41,6 +41,8 @@ _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 _JOINERS = tuple("+/_=-")
 #: Letters and numbers joined by marks, and the words in them; a longer run of letters has to pass the entropy limit.
 _JOINED = re.compile(r"([A-Za-z]+|\d+)([-_/+=]+([A-Za-z]+|\d+))*[-_/+=]*")
+#: A short number after a word, as in ``Factory2Impl``; it joins words as marks do.
+_NUMBERED = re.compile(r"(?<=[a-z])\d{1,4}(?![a-z\d])")
 _WORD = re.compile(r"[A-Z]?(?<![a-z])[a-z]{3,18}(?![a-z])|(?<![A-Z])[A-Z]{4,19}(?![A-Z])")
 #: A joined string is made of words if they hold this share of its letters; in random ones they hold about half.
 WORD_SHARE = 0.8
@@ -62,10 +64,10 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9]+"), 20, 3.6),
     CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]+"), 20, 3.7),
 )
-#: Random-looking strings that are no secrets: UUIDs, dated names, and a repeated character.
+_DATE = re.compile(r"\d{4}-\d{2}-\d{2}[-_T]?")
+#: Random-looking strings that are no secrets: UUIDs and a repeated character.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"\d{4}-\d{2}-\d{2}[A-Za-z0-9_-]*"),
     re.compile(r"(.)\1+"),
 )
 
@@ -100,6 +102,7 @@ def random_part(string: str, window: int, limit: float) -> tuple[int, int] | Non
 
 def _made_of_words(string: str) -> bool:
     """Whether ``string`` is ordinary words and numbers, as in a path or a name in code."""
+    string = _NUMBERED.sub("_", string)
     if not _JOINED.fullmatch(string):
         return False
     return sum(len(m[0]) for m in _WORD.finditer(string)) >= WORD_SHARE * sum(map(str.isalpha, string))
@@ -129,6 +132,9 @@ def random_spans(text: str, known: list[Span]) -> list[Span]:
                 a += 1
             if b < end and text.endswith(_JOINERS, a, b):
                 b -= 1
+            # of a dated name only the date is passed over
+            date = _DATE.match(text, a, b)
+            a = date.end() if date else a
             part = _random_part_of(text[a:b]) if b - a >= LEAST_LENGTH else None
             if part:
                 found.append((a + part[0], 3, a + part[1]))
