@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .components import components
+from ..operators.components import components
 from .shingles import batches, mix, shingle_sets
 from .staging import documents, map_batches, stage
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import scratch_path
+from ..session import stage as stage
 from ..sources.tables import read_table
 
 TEXT_BATCH_ROWS = 1000
@@ -24,19 +23,6 @@ def text_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_BATCH_ROWS))
 
 
-def stage(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` below ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage with files that outlive any executor.  Each call
-    takes a new folder; like Spark's own checkpoints, the folders stay until
-    the owner of the checkpoint folder clears it.
-    """
-    spark = frame.sparkSession
-    path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch] | pa.RecordBatch],
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch; tables keep their order within a task."""

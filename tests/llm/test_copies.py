@@ -1,7 +1,7 @@
 import re
 
 from eventlens.llm import exact_dedup, leaks, near_copies
-from eventlens.llm.components import components
+from eventlens.operators.components import components
 
 SCHEMA = "doc_id long, text string"
 WORDS = [f"word{i}" for i in range(200)]
