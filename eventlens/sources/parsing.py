@@ -67,6 +67,15 @@ def sensor_readings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ---------------------------------------------------------------- device readings
 
+def device_reading_fault() -> Column:
+    """What is wrong with a device gateway row; null if it is valid."""
+    temp = F.trim(F.col("temperature"))
+    return _first_failure([
+        (temp.rlike(WHOLE_NUMBER_PATTERN) & temp.try_cast("int").isNotNull(), "temperature is not a whole number"),
+        (parse_datetime("reading_time").isNotNull(), "reading_time does not parse"),
+    ])
+
+
 def parse_device_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Type device gateway rows; exact repeated rows count once.
 
@@ -76,13 +85,8 @@ def parse_device_readings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     distinct = df.dropDuplicates()
     temp = F.trim(F.col("temperature"))
-    temp_ok = temp.rlike(WHOLE_NUMBER_PATTERN) & temp.try_cast("int").isNotNull()
     ts = parse_datetime("reading_time")
-    reason = _first_failure([
-        (temp_ok, "temperature is not a whole number"),
-        (ts.isNotNull(), "reading_time does not parse"),
-    ])
-    parsed = distinct.select("*", reason.alias("_reason"))
+    parsed = distinct.select("*", device_reading_fault().alias("_reason"))
     valid = parsed.where(F.col("_reason").isNull()).select(
         "sensor_mac", "device_mac", temp.try_cast("int").alias("temperature"),
         parse_decimal("dampness").alias("dampness"), parse_decimal("pressure").alias("pressure"),

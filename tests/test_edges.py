@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import windows
+from eventlens.plans import reports
 from eventlens.session import checkpoint_root
 from eventlens.sources.parsing import parse_app_logs
 from eventlens.sources.sinks import write_bucketed
@@ -61,3 +62,11 @@ def test_only_whole_lines_count_as_json(spark):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     found = parse_app_logs(df).select("line", "ch", "os").collect()
     assert {(r.line, r.ch) for r in found} == {(lines[0], "web"), (lines[1], "b")}
+
+
+def test_accounts_linked_through_others(spark, tmp_path):
+    rows = [("a", "x", 0), ("b", "x", 100), ("b", "y", 900), ("c", "y", 950), ("d", "x", 220), (None, "x", 50), ("e", None, 50), ("a", "x", 0)]
+    logins = spark.createDataFrame(rows, "username string, ip string, at long").selectExpr("username", "ip", "timestamp_seconds(at) AS received_at")
+    logins.write.parquet(f"{tmp_path}/login_events.parquet")
+    found = {tuple(row) for row in reports.linked_accounts(spark, str(tmp_path)).collect()}
+    assert found == {("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("d", "d", 1, 1)}

@@ -18,6 +18,8 @@ TABLES = ["keyed_events", "member_records", "device_readings", "order_events", "
 
 CASES = [
     (reports.page_flow, reports.PAGE_FLOW_SQL),
+    (reports.linked_accounts, reports.LINKED_ACCOUNTS_SQL),
+    (reports.feed_quality_daily, reports.FEED_QUALITY_SQL),
     (reports.app_device_retention, reports.APP_DEVICE_RETENTION_SQL),
     (reports.text_search_index, reports.TEXT_SEARCH_INDEX_SQL),
     (reports.sensor_minute_grid, reports.SENSOR_MINUTE_GRID_SQL),
