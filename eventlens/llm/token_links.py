@@ -9,7 +9,8 @@ the product of the token-group matrices links tokens of the same group.
 ``document_links`` rates the links that end together by how often their pair
 of ids is linked in all documents.  Pairs are counted once per block of
 documents before they are shuffled, and come back to a block once, however
-often it holds them.
+often it holds them.  A block is a run of rows, one for each document, and one
+block at a time is rated, so that no row or batch grows with the input.
 
 Texts that are null or empty, and texts that the second tokenizer doesn't
 give back byte for byte, have no tokens and count as zeros.  Repeated rows
@@ -37,8 +38,8 @@ BLOCK_CHARS = 3_000_000
 #: A pair of ids is one number: the first id times this, plus the second.
 ID_LIMIT = 1 << 32
 
-BLOCK_SCHEMA = """block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_overlaps array<long>,
-    n_shared array<long>, groups_sha256 array<string>, first array<long>, links binary, pairs array<long>, times array<long>"""
+BLOCK_SCHEMA = """block long, doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, n_shared long, groups_sha256 string,
+    links binary, pairs array<long>, times array<long>"""
 DOCUMENT_SCHEMA = """doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string,
     n_overlaps long, n_shared long"""
 
@@ -167,7 +168,11 @@ def _blocks(rows: pa.RecordBatch) -> Iterator[tuple[list[int | None], list[str |
 
 
 def link_blocks(docs: DataFrame, linker: Linker) -> DataFrame:
-    """Blocks of documents with their links and how often each pair of ids is linked in the block."""
+    """Documents with their links, in blocks.
+
+    A block's first row also has the pairs of ids linked in the block, in
+    order, and how often; ``links`` are places among them.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for rows in batches:
@@ -179,18 +184,19 @@ def link_blocks(docs: DataFrame, linker: Linker) -> DataFrame:
                     hashes.append(sha256(linker.texts(a, b, links).encode()).hexdigest() if len(a) else "")
                     in_groups = np.bincount(links.groups_a) @ np.bincount(links.groups_b) if len(a) else 0
                     numbers.append((len(a), len(b), len(links.ends_a), len(links.overlaps.columns), in_groups))
-                first = np.cumsum([len(pairs) for pairs in found])
                 pairs, places, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-                columns = [[block], [doc_ids], *([c] for c in np.array(numbers).T), [hashes], [first],
-                           [places.astype("<u4").tobytes()], [pairs], [times]]
+                own = np.split(places.astype("<u4"), np.cumsum([len(f) for f in found[1:-1]], dtype=np.int64))
+                others = [None] * (len(texts) - 1)
+                columns = [[block] * len(texts), doc_ids, *np.array(numbers).reshape(-1, 5).T, hashes, [o.tobytes() for o in own],
+                           [pairs, *others], [times, *others]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, BLOCK_TYPES)], BLOCK_COLUMNS)
                 block += 1
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCK_SCHEMA)
 
 
 _LONGS = pa.list_(pa.int64())
-BLOCK_TYPES = [pa.int64(), *[_LONGS] * 6, pa.list_(pa.string()), _LONGS, pa.binary(), _LONGS, _LONGS]
-BLOCK_COLUMNS = ["block", "doc_ids", "n_a", "n_b", "n_groups", "n_overlaps", "n_shared", "groups_sha256", "first", "links", "pairs", "times"]
+BLOCK_TYPES = [*[pa.int64()] * 7, pa.string(), pa.binary(), _LONGS, _LONGS]
+BLOCK_COLUMNS = ["block", "doc_id", "n_a", "n_b", "n_groups", "n_overlaps", "n_shared", "groups_sha256", "links", "pairs", "times"]
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -205,23 +211,20 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
 def rate_links(blocks: DataFrame) -> DataFrame:
     """One row for each document of ``blocks`` with the sums over its links."""
     held = blocks.select("block", F.explode("pairs").alias("pair"))
-    rated = (held.join(stage(pair_counts(blocks), "pair-counts"), "pair").groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("pair", "times", "best"))).alias("p"))  # one entry for each pair of the block
-             .select("block", F.col("p.times").alias("all_times"), F.col("p.best").alias("best")))
-
-    def run(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for i in range(rows.num_rows):
-            row = {name: rows.column(name)[i] for name in rows.schema.names}
-            first, links = np.array(row["first"].as_py()), np.frombuffer(row["links"].as_py(), "<u4")
-            times = np.array(row["all_times"].as_py() or [], np.int64)
-            sums = [np.concatenate([[0], np.cumsum(values[links])])[first]
-                    for values in (times, np.array(row["best"].as_py() or [], np.int64))]
-            count_sum, n_best = map(np.diff, sums)
-            columns = [row["doc_ids"].values, row["n_a"].values, row["n_b"].values, row["n_groups"].values, np.diff(first), n_best,
-                       count_sum, row["groups_sha256"].values, row["n_overlaps"].values, row["n_shared"].values]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                                             [field.split()[0] for field in DOCUMENT_SCHEMA.split(",")])
-    return map_batches(blocks.drop("pairs", "times").join(rated, "block", "left"), run, DOCUMENT_SCHEMA)
+    rated = held.join(stage(pair_counts(blocks), "pair-counts"), "pair").select(F.col("block").alias("in_block"), "pair", "times", "best")
+
+    def run(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+        pairs = pairs.sort_by("pair")
+        links = docs.column("links").to_pylist()
+        places = np.frombuffer(b"".join(links), "<u4")
+        n_links = np.array([len(own) // 4 for own in links], np.int64)
+        first = np.concatenate([[0], np.cumsum(n_links)])
+        count_sum, n_best = (np.diff(np.concatenate([[0], np.cumsum(pairs.column(name).to_numpy()[places], dtype=np.int64)])[first])
+                             for name in ("times", "best"))
+        found = {"n_links": pa.array(n_links), "n_best": pa.array(n_best), "count_sum": pa.array(count_sum)}
+        names = [field.split()[0] for field in DOCUMENT_SCHEMA.split(",")]
+        return pa.table({name: found[name] if name in found else docs.column(name) for name in names})
+    return blocks.drop("pairs", "times").groupBy("block").cogroup(rated.groupBy("in_block")).applyInArrow(run, DOCUMENT_SCHEMA)
 
 
 def document_links(spark: SparkSession, tables: str, ranks: str | None = None, pieces: str | None = None) -> DataFrame:

@@ -90,3 +90,11 @@ def test_links_of_documents_equal_comparing_all_tokens(spark, linker, monkeypatc
     groups = {r["doc_id"]: r["groups"] for r in token_links.token_groups(docs, linker).collect()}
     assert [sha256(groups[i].encode()).hexdigest() if groups[i] else "" for i in range(len(texts))] == [r["groups_sha256"] for r in found]
     assert token_links.rate_links(token_links.stage(token_links.link_blocks(docs.where("false"), linker), "test-links")).count() == 0
+
+
+def test_rows_of_blocks_hold_one_document_each(spark, linker):
+    """Files and batches are cut by rows, so a row must not hold a whole block."""
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('words, and more words. ', 20) AS text").coalesce(1)
+    rows = token_links.link_blocks(docs, linker).selectExpr("block", "doc_id", "length(links) AS size", "pairs IS NOT NULL AS counted").collect()
+    assert sorted(r["doc_id"] for r in rows) == [*range(300)]
+    assert len({r["size"] for r in rows}) == 1 and sum(r["counted"] for r in rows) == len({r["block"] for r in rows})
