@@ -138,3 +138,15 @@ def test_null_values_satisfy_no_step(spark):
     df = spark.createDataFrame(rows, "seq long, feed string, class_id string, age int, clock timestamp")
     assert patterns.next_pairs(df, KEY, ORDER, _a(), _b()).count() == 0
     assert patterns.followed_by(df, KEY, ORDER, _a(), _b()).count() == 0
+
+
+def test_loops_are_cut_from_the_longest_match_after_all_joins(spark, monkeypatch):
+    """Matches hold far more rows than the input, so none may be joined or grouped."""
+    df, a, b = _rows(spark, "AAXAABAAAB")
+    monkeypatch.setattr(patterns, "PIECE", 2)
+    out = patterns.loop_next(df, KEY, ORDER, _a(), _b(), 2, None, buckets=1)
+    found = {(b[r.b_seq], r.n_a): [a[s] for s in r.a_seqs] for r in out.collect()}
+    assert found == {(i, n): [*range(top - n, top)] for i, top in ((0, 4), (1, 7)) for n in range(2, top + 1)}
+    for made, column in ((out, "n_a"), (patterns.until_spans(df, KEY, ORDER, _a(), _b(), buckets=1), "_j")):
+        plan = made._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index(f"[{column}#") < min(plan.index("Join"), plan.index("Aggregate"))
