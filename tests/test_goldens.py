@@ -150,3 +150,10 @@ def test_sessions_split_plan_equals_native(spark, data_dir):
         native = windows.sessions(ke, ["id"], F.timestamp_seconds("time"), g, aggs, buckets=1)
         split = windows.sessions(ke, ["id"], F.timestamp_seconds("time"), g, aggs, buckets=4)
         assert sorted(native.collect()) == sorted(split.collect())
+
+
+def test_allowed_lateness_reads_its_rows_once(spark):
+    df = spark.range(4).selectExpr("id AS seq", "'a' AS id", "id AS clock", "id AS time")
+    out = lateness.allowed_lateness(df, ["id"], ["clock", "seq"], F.col("time") * 1_000_000, 10, 3, 5,
+                                    [F.col("time"), F.col("clock"), F.col("seq")], ["seq", "time"], buckets=1)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
