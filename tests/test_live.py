@@ -142,3 +142,16 @@ def test_page_traffic_closes_windows_by_the_clock(spark, tmp_path):
     got = [(r[0], int(r[1].timestamp()) - epoch(0), r[3], r[4]) for r in found(spark, tmp_path, LOGINS, [rows], job)]
     assert sorted(got) == [("/p", 0, 3, 1), ("/p", 10, 2, 2), ("/p", 20, 1, 1), ("/q", 0, 1, 1)]
 
+
+
+def test_results_of_a_batch_are_worked_out_once_for_both_outputs(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def outcome(number):
+        calls.add(1)
+        return "paid" if number % 2 else "timeout"
+
+    live._save_orders(str(tmp_path), 0, spark.range(10).select("id", outcome("id").alias("outcome")))
+    assert calls.value == 10
+    assert spark.read.parquet(f"{tmp_path}/paid").count() == spark.read.parquet(f"{tmp_path}/timeouts").count() == 5
