@@ -1,11 +1,11 @@
 """Quality scores learned from preference pairs.
 
 A Bradley-Terry model gives every document a strength; the chance that one is
-preferred to another depends on the difference of their strengths.  Pairs of a
-good and a bad document are drawn from the labelled sample, and the weights
-minimise the logistic loss on the differences of their features.  Strengths
-have no zero of their own: the threshold is the quantile of the sample's
-strengths that leaves out the share of bad documents there.
+preferred to another depends on the difference of their strengths.  Every
+labelled document that is not held out takes part in a pair of a good and a bad
+one, and the weights minimise the logistic loss on the differences of their
+features.  Strengths have no zero of their own: the threshold is the quantile of
+these documents' strengths that leaves out the share of bad ones.
 
 Null and empty texts have all features 0 and get the score that follows from
 them.  Equal texts get equal scores.
@@ -18,13 +18,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .learning import fit_logistic, is_held_out, labelled_sample, sigmoid
+from .learning import fit_logistic, fit_logistic_rows, held_out, is_held_out, sigmoid
 from .shingles import Runs
-from .staging import documents, map_batches
+from .staging import documents, map_batches, stage
 
 PAIRS = 60_000
+#: Labelled documents among which pairs are formed, on average.
+GROUP_ROWS = 2000
 #: Score of a document exactly at the threshold.
 CUT = 0.3
 
@@ -95,16 +98,41 @@ def fit_preferences(values: np.ndarray, labels: np.ndarray, pairs: int = PAIRS)
     return QualityModel(weights, float(np.quantile(values @ weights, len(bad) / len(labels))))
 
 
+def pair_gaps(group: pa.Table) -> pa.Table:
+    """Differences of features between good and bad documents; each document is in a pair if both kinds are there."""
+    values = np.array(group.column("features").to_pylist()).reshape(group.num_rows, N_CLASSES + 4)
+    labels = group.column("label").to_numpy()
+    order = np.lexsort((*values.T, group.column("place").to_numpy()))
+    good, bad = order[labels[order] == 1], order[labels[order] == 0]
+    pairs = max(len(good), len(bad)) if len(good) and len(bad) else 0
+    gaps = values[np.resize(good, pairs)] - values[np.resize(bad, pairs)]
+    return pa.table({"gap": pa.array(gaps.tolist(), pa.list_(pa.float64()))})
+
+
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the model to the labelled sample."""
+    """Fit the model to all labelled documents that are not held out."""
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
         values = features(rows.column("text").to_pylist())
-        return pa.RecordBatch.from_arrays([pa.array(values.tolist()), rows.column("label")], ["features", "label"])
-
-    table = map_batches(labelled_sample(docs, labels, "quality"), describe, "features array<double>, label int").toArrow()
-    values = np.array(table.column("features").to_pylist()).reshape(table.num_rows, N_CLASSES + 4)
-    order = np.lexsort((*values.T, table.column("label").to_numpy()))
-    return fit_preferences(values[order], table.column("label").to_numpy()[order])
+        return pa.RecordBatch.from_arrays([rows.column("place"), pa.array(values.tolist(), pa.list_(pa.float64())), rows.column("label")],
+                                          ["place", "features", "label"])
+
+    chosen = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("label"))
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.xxhash64("doc_id").alias("place"), "text", "label")
+    known = stage(map_batches(rows, describe, "place long, features array<double>, label int"), "labelled-features")
+    n, n_good = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < n_good < n:
+        return QualityModel(np.zeros(N_CLASSES + 4), 0.0)
+    groups = known.groupBy(F.pmod("place", F.lit(-(-n // GROUP_ROWS))).alias("part"))
+    gaps = stage(groups.applyInArrow(pair_gaps, "gap array<double>"), "preference-gaps")
+    weights = fit_logistic_rows(gaps, "gap", N_CLASSES + 4, n / PAIRS)  # few documents are not held back more than many
+
+    def strengths(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.array(batch.column("features").to_pylist()) @ weights)], ["strength"])
+
+    found = map_batches(known.select("features"), strengths, "strength double")
+    below = found.agg(F.percentile_approx("strength", (n - n_good - 0.5) / n, 100_000)).first()[0]
+    above = found.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return QualityModel(weights, below if above is None else (below + above) / 2)
 
 
 def score_rows(docs: DataFrame, score, cut: float) -> DataFrame:
