@@ -150,3 +150,12 @@ def test_loops_are_cut_from_the_longest_match_after_all_joins(spark, monkeypatch
     for made, column in ((out, "n_a"), (patterns.until_spans(df, KEY, ORDER, _a(), _b(), buckets=1), "_j")):
         plan = made._jdf.queryExecution().optimizedPlan().toString()
         assert plan.index(f"[{column}#") < min(plan.index("Join"), plan.index("Aggregate"))
+
+
+def test_many_rows_before_one_end_make_one_match_per_start(spark):
+    """As many as fill more than one piece."""
+    n = patterns.PIECE + 50
+    df, a, b = _rows(spark, "A" * n + "B")
+    found = patterns.loop_next(df, KEY, ORDER, _a(), _b(), 2, None, buckets=1)
+    ends = found.selectExpr("n_a", "size(a_seqs) AS size", "a_seqs[0] AS first", "a_seqs[n_a - 1] AS last")
+    assert sorted(tuple(r) for r in ends.collect()) == [(i, i, n - i, n - 1) for i in range(2, n + 1)]
