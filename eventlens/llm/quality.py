@@ -110,15 +110,15 @@ def pair_gaps(group: pa.Table) -> pa.Table:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit the model to all labelled documents that are not held out."""
+    """Fit the model to all labelled documents that are not held out; their features, not their texts, are joined with the labels."""
     def describe(rows: pa.RecordBatch) -> pa.RecordBatch:
         values = features(rows.column("text").to_pylist())
-        return pa.RecordBatch.from_arrays([rows.column("place"), pa.array(values.tolist(), pa.list_(pa.float64())), rows.column("label")],
-                                          ["place", "features", "label"])
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(values.tolist(), pa.list_(pa.float64()))], ["doc_id", "features"])
 
     chosen = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").cast("int").alias("label"))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.xxhash64("doc_id").alias("place"), "text", "label")
-    known = stage(map_batches(rows, describe, "place long, features array<double>, label int"), "labelled-features")
+    rows = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "text")
+    described = map_batches(rows, describe, "doc_id long, features array<double>")
+    known = stage(described.join(chosen, "doc_id").select(F.xxhash64("doc_id").alias("place"), "features", "label"), "labelled-features")
     n, n_good = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < n_good < n:
         return QualityModel(np.zeros(N_CLASSES + 4), 0.0)
