@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.operators.timers import rising_alerts
@@ -133,6 +136,50 @@ def test_overheating_sensors(spark, tmp_path, parts):
     assert sorted(shown, key=str) == overheat_by_hand(rows) != []
 
 
+class Kept:
+    """State of one sensor, in memory."""
+
+    def __init__(self):
+        self.value = ()
+
+    def get(self):
+        return self.value
+
+    def put(self, value):
+        self.value = value
+
+    update = put
+
+    def clear(self):
+        self.value = ()
+
+
+def test_only_hot_readings_set_timers():
+    job, timers = live.OverheatRuns(40, 180_000_000, 2), []
+    job.handle = SimpleNamespace(registerTimer=timers.append)
+    job.top, job.waiting, job.hot = Kept(), Kept(), Kept()
+
+    def alerts(*readings):
+        rows = [(1_000_000 * time, 1_000_000 * clock, None, heat, heat and str(time), None, None) for time, clock, heat in readings]
+        return [tuple(r[1:4]) for frame in job.handleInputRows(("s",), iter([pd.DataFrame(rows, columns=live._READING_COLUMNS)]), None)
+                for r in frame.itertuples(index=False)]
+
+    assert alerts((1, 1, None), (5, 2, None), (4, 3, None)) == timers == []
+    assert alerts((4, 3, "50"), (5, 4, "50"), (6, 5, "50"), (7, 6, None)) == [(5_000_000, 6_000_000, 2)]  # the first is late
+    assert timers == []
+    assert alerts((8, 7, "50")) == [] and timers == [7001]
+
+
+def test_cool_readings_come_without_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(GroupedData, "transformWithStateInPandas", lambda grouped, **_: seen.append(grouped._df) or spark.createDataFrame(
+        [], "sensor_mac string, first_us long, last_us long, n_readings long, device_mac string, readings map<string, string>"))
+    rows = [("s", "d", heat, "1", "2", text(0), at(0)) for heat in (" 40", "39", "x", None)]
+    live.overheat_stream(spark.createDataFrame(rows, READINGS))
+    assert [tuple(r) for r in seen[0].select("sensor_mac", *live._READING_COLUMNS[2:]).collect()] == [
+        ("s", "d", " 40", text(0), "1", "2"), ("s", *[None] * 5), *[(None,) * 6] * 2]
+
+
 def test_page_traffic_closes_windows_by_the_clock(spark, tmp_path):
     rows = [("i", "a", "/p?x=1", "", at(1)), ("i", "a", "/p?x=1", "", at(1)), ("i", "a", "/p", "", at(2)), ("i", None, "/p?", "", at(9.9)),
             ("i", "b", "/q", "", at(9.9)), ("i", "b", "/p", "", at(10)), ("i", "c", "/p", "", at(10)), ("i", "d", "/p?a?b", "", at(25))]
