Find address changes within pieces of time instead of by joins

Symptom: alert_feed shuffles seven times what it reads, 501 MB for 0.07 GB.
Evidence: Finding logins from changing addresses made 362 MB of it, in a run of that monitor alone: each login was dealt out for its address run, for its next arrival time and for three joins, and repeated logins were dropped three times.
Fix: The next login from another address must come within two minutes, so a user's logins are dealt out once, in pieces of twenty minutes with the first two of the next piece. Three running scans over the same piece take the place of the joins. A busy user is spread over the pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 734 s, shuffle 7.26 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.06 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 306 -> 438 MB; at 6 GB of input CPU 10189 -> 7122 s, shuffle 50.19 -> 19.74 GB, spill 0.33 -> 0.00 GB, read 21.81 -> 14.89 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1315 -> 700 s, shuffle 7.14 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.05 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 474 MB.

@@ -10,7 +10,7 @@ Each monitor is built from the generic operators:
   a bound, found within short pieces of time after one shuffle.
 * ``first_change_within``: each login paired with the first later login from
   another address within a bound, found through address runs and the next
-  distinct arrival time (scans and unique-key joins, no pairing).
+  distinct arrival time (scans within pieces of time, no pairing).
 * ``address_runs``: every login, and at the start of each new address run the
   first login of the previous run (two ordered scans).
 """
@@ -23,6 +23,20 @@ from pyspark.sql import functions as F
 from . import scan
 
 
+#: Pieces of time are so many times as long as what reaches from one into the next.
+PIECE_BOUNDS = 10
+
+
+def in_pieces(df: DataFrame, first_us: Column, time_us: Column, bound_us: int) -> DataFrame:
+    """Each row once for every piece of time that it is needed in, from that of ``first_us`` to that of ``time_us``.
+
+    ``_piece`` is the start of the piece; ``_own`` is true in the piece of ``time_us``.
+    """
+    size = F.lit(PIECE_BOUNDS * bound_us).cast("bigint")
+    start = lambda t: t - F.pmod(t, size)
+    return df.select("*", F.explode(F.sequence(start(first_us), start(time_us), size)).alias("_piece")).withColumn("_own", F.col("_piece") == start(time_us))
+
+
 def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Column, is_paid: Column,
                    timeout_seconds: float, tie: list[str], payload: list[str],
                    buckets: int | None = None) -> DataFrame:
@@ -133,37 +147,31 @@ def first_change_within(logins: DataFrame, key: str, at: str, addr: str, order:
 
     Without pairing logins: let F be the first login of the next distinct
     arrival time after A.  If F's address differs from A's, B is F; otherwise
-    B is the first login of the address run that follows F's run.  Run
-    numbers and next times come from skew-safe scans, and both lookups are
-    equi-joins on unique keys, so a busy user costs no more than a quiet one.
+    B is the first login of the address run that follows F's run.  A key's
+    logins are gathered in pieces of time, each with the first ``within`` of
+    the next piece, so one shuffle serves all scans, and a busy user is spread
+    over the pieces.
 
     Returns ``key`` and ``earlier_<c>`` / ``later_<c>`` for ``c`` in ``payload``.
     """
-    buckets = scan.resolve_buckets(logins, buckets, order[0], [key])
-    cols = list(dict.fromkeys([key, at, addr, *order, *payload]))
-    x = logins.select(*cols)
-    # address runs in order
-    x = scan.running(x, [key], order, [scan.previous("_pa", order, F.col(addr))], buckets=buckets)
-    x = x.withColumn("_start", F.col("_pa").isNull() | ~F.col("_pa.v.x").eqNullSafe(F.col(addr))).drop("_pa")
-    x = scan.running(x, [key], order, [scan.count("_run", F.when(F.col("_start"), 1))], buckets=buckets)
-    row = F.struct(*[F.col(c).alias(c) for c in dict.fromkeys([addr, at, *payload])], F.col("_run").alias("_run"))
-    starts = x.where(F.col("_start")).select(F.col(key).alias("_sk"), F.col("_run").alias("_srun"),
-                                              row.alias("_next_run_first"))
-    # first login of every distinct arrival time, and the next distinct time
-    times = x.groupBy(key, at).agg(F.min_by(row, F.struct(*[F.col(c) for c in order])).alias("_first"))
-    rev_t = times.select("*", (-F.unix_micros(at)).alias("_rt"))
-    times = scan.running(rev_t, [key], ["_rt"], [scan.previous("_nt", ["_rt"], F.col(at))], buckets=buckets) \
-        .select(key, at, "_first", F.col("_nt.v.x").alias("_next_at"))
-    nxt = times.select(F.col(key).alias("_fk"), F.col(at).alias("_fat"), F.col("_first").alias("_f"))
-    times = times.join(nxt, (times[key] == nxt["_fk"]) & (times["_next_at"] == nxt["_fat"]), "left") \
-        .select(F.col(key).alias("_tk"), F.col(at).alias("_tat"), "_f")
-    a = x.join(times, (x[key] == times["_tk"]) & (x[at] == times["_tat"]), "inner")
-    a = a.join(starts, (a[key] == starts["_sk"]) & (starts["_srun"] == a["_f._run"] + 1), "left")
-    b = F.when(~F.col(f"_f.{addr}").eqNullSafe(F.col(addr)), F.col("_f")).otherwise(F.col("_next_run_first"))
-    a = a.withColumn("_b", b)
     within_us = int(round(within_seconds * 1e6))
-    hit = a.where(F.col("_b").isNotNull() &
-                  (F.unix_micros(F.col(f"_b.{at}")) - F.unix_micros(F.col(at)) < within_us))
+    time_us = F.unix_micros(at)
+    cell, buckets = [key, "_piece"], buckets or 1
+    x = logins.where(F.col(key).isNotNull() & F.col(at).isNotNull()).select(*dict.fromkeys([key, at, addr, *order, *payload]))
+    x = in_pieces(x, time_us - within_us, time_us, within_us)
+    x = scan.running(x, cell, order, [scan.count("_n"), scan.previous("_before", order, F.struct(F.col(at).alias("at"), F.col(addr).alias("addr")))],
+                     buckets=buckets)
+    before = F.col("_before.v.x")
+    x = x.select("*", (-F.col("_n")).alias("_back"), (F.col("_before").isNull() | (before["at"] != F.col(at))).alias("_new_time"),
+                 (F.col("_before").isNull() | ~before["addr"].eqNullSafe(F.col(addr))).alias("_new_run")).drop("_before")
+    # backwards, the smallest number so far is the nearest login ahead
+    row = F.struct(*[F.col(c) for c in dict.fromkeys([addr, at, *payload])])
+    x = scan.running(x, cell, ["_back"], [scan.smallest("_run_ahead", F.when(F.col("_new_run"), F.struct("_n", row.alias("row"))), inclusive=False)],
+                     buckets=buckets)
+    ahead = F.struct("_n", row.alias("row"), F.col("_run_ahead.row").alias("next_run"))
+    x = scan.running(x, cell, ["_back"], [scan.smallest("_ahead", F.when(F.col("_new_time"), ahead), inclusive=False)], buckets=buckets)
+    b = F.when(~F.col(f"_ahead.row.{addr}").eqNullSafe(F.col(addr)), F.col("_ahead.row")).otherwise(F.col("_ahead.next_run"))
+    hit = x.where("_own").withColumn("_b", b).where(F.unix_micros(F.col(f"_b.{at}")) - time_us < within_us)
     return hit.select(F.col(key), *[F.col(c).alias(f"earlier_{c}") for c in payload],
                       *[F.col(f"_b.{c}").alias(f"later_{c}") for c in payload])
 

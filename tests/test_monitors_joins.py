@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -87,6 +88,27 @@ def test_login_monitors(spark):
     assert got == [("/1", False, None), ("/2", False, None), ("/3", True, "/1")]
 
 
+def test_first_address_change_in_one_shuffle(spark):
+    draw = random.Random(3)
+    clock, rows = 0, []
+    for i in range(400):
+        clock += draw.choice([0, 0, 1, 30, 119, 120])
+        rows.append((draw.choice(["u", "v", None]), draw.choice("xyz"), f"/{i:03d}", at(clock) if i % 50 else None))
+    df = spark.createDataFrame(rows, "user string, ip string, url string, at timestamp")
+    want = []
+    for user, ip, url, time in rows:
+        later = [r for r in rows if user and time and r[0] == user and r[3] and r[3] > time and r[1] != ip]
+        first = min(later, key=lambda r: (r[3], r[1], r[2]), default=None)
+        if first and (first[3] - time).total_seconds() < 120:
+            want.append((user, url, first[2]))
+    for buckets in (None, 3):
+        pairs = monitors.first_change_within(df, "user", "at", "ip", ["at", "ip", "url"], ["url"], 120, buckets)
+        assert sorted(map(tuple, pairs.collect())) == sorted(want) != []
+    pairs = monitors.first_change_within(df, "user", "at", "ip", ["at", "ip", "url"], ["url"], 120)
+    assert pairs._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert pairs._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_rising_alert(spark):
     # (clock, value): (0, 40), (1, 41), (5, 41), (12, 42), (13, 39) -> one alert at 11
     rows = [(i, "s", at(c), float(v)) for i, (c, v) in enumerate([(0, 40), (1, 41), (5, 41), (12, 42), (13, 39)])]
