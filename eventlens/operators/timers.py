Leave out readings that arm no timer when looking for rising temperatures

Symptom: alert_feed deals out every sensor message a second time to walk through the timers of rising temperatures.
Evidence: 779,311 messages (28 MB) went to Python, and 45 % of them only began a new run after a fall, where no timer can be armed.
Fix: The first reading of a run is left out before the rows are dealt out; the readings after it carry what the walk needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 734 s, shuffle 7.26 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.06 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 306 -> 438 MB; at 6 GB of input CPU 10189 -> 7122 s, shuffle 50.19 -> 19.74 GB, spill 0.33 -> 0.00 GB, read 21.81 -> 14.89 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 1315 -> 700 s, shuffle 7.14 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.05 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 474 MB.

@@ -62,10 +62,11 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], clock: str, value:
     rev, rorder = _reverse_order(x, order)
     x = scan.running(rev, [key], rorder, [scan.previous("_n", rorder, F.unix_micros("_c"))], buckets=buckets) \
         .drop(*rorder).withColumn("_next_c", F.col("_n.v.x")).drop("_n")
-    x = x.select(key, "_run", *order, F.unix_micros("_c").alias("_cu"), "_v", "_prev_v", "_start", "_next_c")
+    # the first reading of a run arms nothing, so only those after it are walked through
+    x = x.where(~F.coalesce("_start", F.lit(False))).select(key, "_run", *order, F.unix_micros("_c").alias("_cu"), "_v", "_prev_v", "_next_c")
 
     def step(g, st, last):
-        c, v, pv, start, nxt = g["_cu"], g["_v"], g["_prev_v"], g["_start"], g["_next_c"]
+        c, v, pv, nxt = g["_cu"], g["_v"], g["_prev_v"], g["_next_c"]
         if st is None:
             st = {"key": g[key][0] if len(c) else None, "armed": None, "next": None}
         out = []
@@ -73,9 +74,7 @@ def rising_alerts(df: DataFrame, key: str, order: list[str], clock: str, value:
             if st["armed"] is not None and st["armed"] <= c[i]:
                 out.append((st["key"], int(st["armed"])))
                 st["armed"] = None
-            if start[i]:
-                st["armed"] = None
-            elif v[i] > pv[i] and st["armed"] is None:
+            if v[i] > pv[i] and st["armed"] is None:
                 st["armed"] = int(c[i]) + d_us
             st["next"] = nxt[i]
         if last and st["armed"] is not None:

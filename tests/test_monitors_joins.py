@@ -118,6 +118,18 @@ def test_rising_alert(spark):
     assert got == [11]
 
 
+def test_only_readings_that_follow_in_a_run_are_walked(spark, monkeypatch):
+    walked, chunks = [], timers.sequential.ordered_chunks
+    monkeypatch.setattr(timers.sequential, "ordered_chunks", lambda df, *args: walked.append(df) or chunks(df, *args))
+    values = {"s": [5, 4, 3, 3, 4, None, 2, 1, 2], "t": [1], None: [1, 2]}
+    rows = [(i, sensor, at(4 * i), v and float(v)) for sensor, own in values.items() for i, v in enumerate(own)]
+    df = spark.createDataFrame(rows, "seq long, sid string, clock timestamp, v double")
+    out = timers.rising_alerts(df, "sid", ["clock", "seq"], "clock", "v", 10.0)
+    got = [(r.sid, r.t) for r in out.select("sid", (F.unix_timestamp("alert_at") - epoch(0)).alias("t")).collect()]
+    assert sorted(got, key=str) == [("s", 26), ("s", 42), (None, 14)]
+    assert sorted(walked[0].select("_cu").collect()) == [(int(at(4 * i).timestamp() * 1e6),) for i in (1, 3, 4, 5, 6, 8)]
+
+
 def test_delayed_followups(spark):
     rows = [(1, "7", "a", at(0.0004)), (2, "7", "b", at(0.0009)), (3, "1", "c", at(1))]
     df = spark.createDataFrame(rows, "seq long, id string, name string, clock timestamp")
