@@ -3,7 +3,7 @@
 Each monitor is built from the generic operators:
 
 * ``order_timeouts``: per order, the first payment at or after each creation
-  is a running minimum in reverse time order (one skew-safe scan); it serves
+  is a running minimum in reverse time order (one scan per piece of time); it serves
   the creation when it falls before the deadline, else the creation times
   out.
 * ``hot_runs``: every stretch of three or more hot readings spanning less than
@@ -31,10 +31,12 @@ def in_pieces(df: DataFrame, first_us: Column, time_us: Column, bound_us: int) -
     """Each row once for every piece of time that it is needed in, from that of ``first_us`` to that of ``time_us``.
 
     ``_piece`` is the start of the piece; ``_own`` is true in the piece of ``time_us``.
+    Rows without a time have a piece to themselves.
     """
-    size = F.lit(PIECE_BOUNDS * bound_us).cast("bigint")
+    size = F.lit(PIECE_BOUNDS * max(bound_us, 1)).cast("bigint")
     start = lambda t: t - F.pmod(t, size)
-    return df.select("*", F.explode(F.sequence(start(first_us), start(time_us), size)).alias("_piece")).withColumn("_own", F.col("_piece") == start(time_us))
+    return df.select("*", F.explode_outer(F.sequence(start(first_us), start(time_us), size)).alias("_piece")) \
+        .withColumn("_own", F.col("_piece").eqNullSafe(start(time_us)))
 
 
 def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Column, is_paid: Column,
@@ -45,8 +47,10 @@ def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Colum
 
     Rows of a key are ordered by time with created rows before paid rows of
     the same time; the first paid row at or after a creation is then a
-    running minimum over paid rows in reverse order (one skew-safe scan), so
-    no creation is ever paired with more than the one payment it gets.
+    running minimum over paid rows in reverse order, so no creation is ever
+    paired with more than the one payment it gets.  Each piece of time is
+    scanned alone, together with the payments that are in time for its last
+    creations, so a busy key is spread over its pieces.
 
     Returns ``key, created_at, outcome ('paid' | 'timeout'), <payload of the
     emitted row>, event_time, timeout_at``: the paid row for matches, the
@@ -55,17 +59,20 @@ def order_timeouts(orders: DataFrame, key: str, time_col: str, is_created: Colum
     cols = list(dict.fromkeys([key, time_col, *tie, *payload]))
     rows = orders.select(*cols, F.coalesce(is_created, F.lit(False)).alias("_c"),
                          F.coalesce(is_paid, F.lit(False)).alias("_p")).where(F.col("_c") | F.col("_p"))
-    rows = rows.select("*", F.unix_micros(time_col).alias("_t"), F.when(F.col("_c"), 0).otherwise(1).alias("_kind"),
-                       *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie)])
+    timeout_us = int(round(timeout_seconds * 1e6))
+    rows = in_pieces(rows, F.unix_micros(time_col) - F.when(F.col("_p"), timeout_us).otherwise(0), F.unix_micros(time_col), timeout_us)
+    # dealt out before further columns are added
+    rows = rows.repartition(key, "_piece").select(
+        "*", F.unix_micros(time_col).alias("_t"), F.when(F.col("_c"), 0).otherwise(1).alias("_kind"),
+        *[F.col(c).alias(f"_tie{i}") for i, c in enumerate(tie)])
     # reverse order: later times first, paid rows before created rows of the same time
     rev = rows.select("*", (-F.col("_t")).alias("_r0"), (-F.col("_kind")).alias("_r1"))
     order = ["_r0", "_r1", *[f"_tie{i}" for i in range(len(tie))]]
     first_paid = F.when(F.col("_p"), F.struct(F.col("_t").alias("t"), *[F.col(f"_tie{i}") for i in range(len(tie))],
                                                F.struct(*[F.col(c) for c in dict.fromkeys([time_col, *payload])])
                                                .alias("row")))
-    scanned = scan.running(rev, [key], order, [scan.smallest("_fp", first_paid)], buckets=buckets)
-    created = scanned.where(F.col("_c"))
-    timeout_us = int(round(timeout_seconds * 1e6))
+    scanned = scan.running(rev, [key, "_piece"], order, [scan.smallest("_fp", first_paid)], buckets=buckets or 1)
+    created = scanned.where(F.col("_c") & F.col("_own"))
     paid_out = F.col("_fp").isNotNull() & (F.col("_fp.t") < F.col("_t") + timeout_us)
     return created.select(
         F.col(key), F.col(time_col).alias("created_at"),

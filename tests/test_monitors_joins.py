@@ -68,6 +68,30 @@ def test_order_timeouts(spark):
     assert got == {"o1": ("paid", 2.0, False), "o2": ("timeout", 3.0, True), "o3": ("timeout", 5.0, True)}
 
 
+def test_order_timeouts_across_pieces_of_time(spark):
+    draw = random.Random(4)
+    clock, rows = 0, []
+    for i in range(400):
+        clock += draw.choice([0, 1, 300, 899, 900, 901])
+        rows.append((draw.choice(["a", "b", None]), draw.choice("123"), at(clock), float(i)))
+    rows.append(("c", "1", None, 0.5))
+    df = spark.createDataFrame(rows, "order_id string, status string, event_time timestamp, price double")
+    want = []
+    for order, status, time, price in rows:
+        if status == "1":
+            paid = [(r[2], r[3]) for r in rows if time and r[2] and r[0] == order and r[1] == "2" and 0 <= (r[2] - time).total_seconds() < 900]
+            want.append((order, price, "paid", min(paid)[1]) if paid else (order, price, "timeout", price))
+    match = lambda **more: monitors.order_timeouts(df, "order_id", "event_time", F.col("status") == "1", F.col("status") == "2", 900,
+                                                   ["price"], ["price"], **more)
+    as_set = lambda found: sorted(((r.order_id, r.created_at and r.created_at.timestamp(), r.outcome, r.price) for r in found.collect()), key=str)
+    times = {price: time and time.timestamp() for _, _, time, price in rows}
+    for more in ({}, {"buckets": 3}):
+        assert as_set(match(**more)) == sorted(((o, times[c], out, p) for o, c, out, p in want), key=str)
+    spark.sparkContext.setJobGroup("order-plan", "")
+    match()
+    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("order-plan")) == []  # the rows aren't worked out to plan the scan
+
+
 def test_hot_runs(spark):
     temps = [41, 30, 42, 43, 44]
     rows = [("s", f"t{i * 10}", at(i * 10), temps[i], at(i * 10)) for i in range(5)]
